@@ -10,6 +10,7 @@ from drivelens.operators.cleaning import prepare_recordings, zero_fill_and_merge
 from drivelens.operators.windows import (assign_windows, long_window_features, stat_aggregates,
                                          wide_window_features, window_memberships, time_rank)
 from drivelens.sources.sinks import write_csv
+from drivelens.plans import sql_fragments as F_
 from drivelens.sources.tables import Tables
 
 JOINT_SAMPLE_COLUMNS = [S.RECORDING, "driver_id", S.LINE, "window_id", S.TIME] + S.JOINT_CHANNELS
@@ -122,3 +123,43 @@ def dense_sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     offsets = sizes.select(S.RECORDING, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return joint.join(offsets, S.RECORDING).select(
         S.RECORDING, S.LINE, (F.col("_offset") + F.col("rank")).cast("long").alias("sample_id"))
+
+
+def _features_long(labelled_only: bool) -> str:
+    return (f"WITH {F_.windowed_ctes(labelled_only=labelled_only)} "
+            + F_.long_stats("joint", "recording_id, window_id", S.JOINT_CHANNELS))
+
+
+TIME_WINDOW_ASSIGNMENT_SQL = (f"WITH {F_.windowed_ctes()} SELECT recording_id, line_no, rank, rank // 50 AS window_id "
+                              "FROM windowed")
+
+EXPORT_JOINT_SAMPLES_SQL = (f"WITH {F_.windowed_ctes(labelled_only=True)} SELECT "
+                            + ", ".join(F_.qi(c) for c in JOINT_SAMPLE_COLUMNS) + " FROM joint")
+
+EXPORT_WINDOW_FEATURES_SQL = (f"WITH {F_.windowed_ctes(labelled_only=True)} SELECT recording_id, window_id, "
+                              f"driver_id, {F_.stats_select(S.JOINT_CHANNELS)} FROM joint "
+                              "GROUP BY recording_id, window_id, driver_id")
+
+WINDOW_FEATURES_SQL = _features_long(False)
+
+SLIDING_WINDOW_FEATURES_SQL = (
+    f"WITH {F_.windowed_ctes()}, sliding AS (SELECT * EXCLUDE (window_id), unnest(range("
+    f"CAST(greatest(0, ceil((rank - 49) / 25.0)) AS BIGINT), rank // 25 + 1)) AS window_id FROM joint) "
+    + F_.long_stats("sliding", "recording_id, window_id", S.JOINT_CHANNELS))
+
+WINDOW_ENTITIES_SQL = (f"WITH {F_.windowed_ctes(labelled_only=True)} SELECT recording_id, window_id, driver_id, "
+                       "count(*) AS n_rows, max(timestamp) AS cutoff_time FROM joint "
+                       "GROUP BY recording_id, window_id, driver_id")
+
+WINDOW_CUTOFF_FEATURES_SQL = _features_long(True)
+
+DRIVER_ROLLUP_FEATURES_SQL = (
+    f"WITH {F_.windowed_ctes(labelled_only=True)} "
+    + " UNION ALL ".join(
+        f"SELECT driver_id, '{c}' AS channel, count(*) AS n_rows, avg({F_.qi(c)}) AS mean, min({F_.qi(c)}) AS min, "
+        f"max({F_.qi(c)}) AS max, stddev_samp({F_.qi(c)}) AS std FROM joint GROUP BY driver_id"
+        for c in S.JOINT_CHANNELS))
+
+DENSE_SAMPLE_IDS_SQL = (f"WITH {F_.windowed_ctes(labelled_only=True)} SELECT recording_id, line_no, "
+                        "row_number() OVER (ORDER BY recording_id, timestamp ASC NULLS LAST, line_no) - 1 "
+                        "AS sample_id FROM windowed")
