@@ -3,7 +3,8 @@
 Neighbours are found with a grid join: every point is keyed by its cell of width eps,
 joined with the points of the 3^d surrounding cells, and filtered on exact distance.
 Identical points are collapsed first, with a weight, since zero-filled channels make
-many duplicates. Clusters are the connected components of the core points, found by
+many duplicates; labels reach the original rows by a join on the vector, so a vector
+shared by very many rows is never gathered into one row. Clusters are the connected components of the core points, found by
 iterated min-label propagation with pointer jumping; each round is checkpointed to the
 shared checkpoint folder so lineage stays short and lost executors cost one round.
 """
@@ -19,23 +20,28 @@ from drivelens.operators.ordering import chunked_rank, reuse
 from drivelens.session import ensure_checkpoint_dir
 
 
-def _log(msg: str) -> None:
-    import os
-    import time
-    if os.environ.get("DRIVELENS_TRACE"):
-        print(time.strftime("%H:%M:%S"), msg, flush=True)
-
-
 def distinct_points(points: DataFrame, group: str, vec: str, members: list[str]) -> DataFrame:
     """Collapse identical vectors of a group into one point with a weight.
 
     The point's id is the smallest member key (a struct of ``members``), which is what
-    clusters are ordered by; ``members`` lists the keys sharing the vector so labels can
-    be handed back without joining on the vector.
+    clusters are ordered by. Both aggregates merge map-side, so a vector shared by a
+    large share of all rows still reduces to one row before the shuffle.
     """
     return points.groupBy(group, vec).agg(
-        F.min(F.struct(*members)).alias("pid"), F.count(F.lit(1)).alias("weight"),
-        F.collect_list(F.struct(*members)).alias("members"))
+        F.min(F.struct(*members)).alias("pid"), F.count(F.lit(1)).alias("weight"))
+
+
+def label_members(points: DataFrame, pts: DataFrame, assigned: DataFrame, group: str, vec: str,
+                  members: list[str], noise: int | None = None) -> DataFrame:
+    """Hand each distinct point's cluster back to every original row with its vector.
+
+    The join is on (group, vector); a vector shared by a very large number of rows is a
+    skewed key on the row side only, which adaptive execution splits.
+    """
+    by_vec = pts.select(group, vec, "pid").join(assigned, [group, "pid"], "left").drop("pid")
+    cluster = F.col("cluster") if noise is None else F.coalesce("cluster", F.lit(noise))
+    return points.select(group, vec, *members).join(by_vec, [group, vec], "left").select(
+        group, *members, cluster.cast("int").alias("cluster"))
 
 
 def neighbour_pairs(points: DataFrame, group: str, vec: str, dims: int, eps: float) -> DataFrame:
@@ -76,7 +82,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, max_rou
                   .checkpoint(eager=True))
         changed = jumped.filter("_changed").limit(1).count()
         labels = jumped.drop("_changed")
-        _log(f"components round changed={changed}")
         if changed == 0:
             break
     return labels
@@ -101,9 +106,7 @@ def single_link_clusters(points: DataFrame, group: str, vec: str, dims: int, eps
     edges = neighbour_pairs(pts, group, vec, dims, eps).checkpoint(eager=True)
     labels = connected_components(pts.select(group, "pid"), edges, group)
     numbered = number_clusters(labels, group, members)
-    ids = pts.select(group, "pid", "members").join(numbered.select(group, "pid", "cluster"), [group, "pid"])
-    return ids.select(group, F.explode("members").alias("_m"), "cluster").select(
-        group, *[F.col(f"_m.{m}").alias(m) for m in members], "cluster")
+    return label_members(points, pts, numbered.select(group, "pid", "cluster"), group, vec, members)
 
 
 def dbscan(points: DataFrame, group: str, vec: str, dims: int, eps: float, min_samples: int,
@@ -131,10 +134,7 @@ def dbscan(points: DataFrame, group: str, vec: str, dims: int, eps: float, min_s
               .join(core_a, [group, "a"], "left_anti")
               .groupBy(group, F.col("a").alias("pid")).agg(F.min("cluster").alias("cluster")))
     assigned = numbered.unionByName(border)
-    ids = pts.select(group, "pid", "members").join(assigned, [group, "pid"], "left")
-    return ids.select(group, F.explode("members").alias("_m"), "cluster").select(
-        group, *[F.col(f"_m.{m}").alias(m) for m in members],
-        F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"))
+    return label_members(points, pts, assigned, group, vec, members, noise=-1)
 
 
 def standardize(df: DataFrame, group: str, vec: str, dims: int, out: str = "zvec") -> DataFrame:

@@ -19,11 +19,6 @@ def long_values(df: DataFrame, channels: list[str], keys: list[str] | None = Non
         F.col("value").isNotNull())
 
 
-def channel_catalogue(spark, channels: list[str]) -> DataFrame:
-    """A small literal table of channel names."""
-    return spark.createDataFrame([(c,) for c in channels], "channel string")
-
-
 def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str],
                  approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles, fences (Q1 - 1.5 IQR, Q3 + 1.5 IQR) and outside counts per recording and channel.
@@ -46,7 +41,7 @@ def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str
     outside = (values.join(fences.select(S.RECORDING, "channel", "lower", "upper"), [S.RECORDING, "channel"])
                .filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                .groupBy(S.RECORDING, "channel").agg(F.count(F.lit(1)).alias("n_outside")))
-    grid = recording_ids.crossJoin(F.broadcast(channel_catalogue(values.sparkSession, channels)))
+    grid = recording_ids.select(S.RECORDING, F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel"))
     return (grid.join(fences, [S.RECORDING, "channel"], "left")
             .join(outside, [S.RECORDING, "channel"], "left")
             .select(S.RECORDING, "channel",
