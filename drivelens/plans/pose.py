@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drivelens import schema as S
 from drivelens.operators import pose as P
+from drivelens.plans import sql_fragments as F_
 from drivelens.sources.tables import Tables
 
 
@@ -37,3 +38,15 @@ def pose_bounding_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_corner_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amplified 3-D traces of the platform's four corners."""
     return P.corner_traces(_poses(spark, tables_dir))
+
+
+def _bounding_boxes_sql() -> str:
+    px, py, pz = F_.unpack(S.POSITION, 3)
+    return (f"WITH {F_.DISTINCT_LINES}, p AS (SELECT recording_id, {px} AS px, {py} AS py, {pz} AS pz FROM lines) "
+            "SELECT recording_id, min(px) - 1 AS x_min, max(px) + 1 AS x_max, min(py) - 1 AS y_min, "
+            "max(py) + 1 AS y_max, min(pz) - 1 AS z_min, max(pz) + 1 AS z_max FROM p "
+            "WHERE px IS NOT NULL GROUP BY recording_id")
+
+
+# Padded (by 1) bounding box of each recording's unpacked platform positions.
+POSE_BOUNDING_BOXES_SQL = _bounding_boxes_sql()

@@ -10,6 +10,7 @@ from drivelens.functions.parsing import parse_number
 from drivelens.operators.audit import header_names
 from drivelens.operators.cleaning import SKIPPED_START_LINES, POSITION
 from drivelens.operators.lines import distinct_lines
+from drivelens.plans import sql_fragments as F_
 from drivelens.operators.ordering import LINE_CHUNK, chunked_rank
 from drivelens.operators.quality import (bad_cell_total, bad_columns, missing_cell_count, prefix_max_before,
                                          suffix_min_after)
@@ -147,3 +148,15 @@ def request_candidate_coverage(spark: SparkSession, tables_dir: str) -> DataFram
                     F.coalesce("n_usable", F.lit(0)).cast("int").alias("n_usable"),
                     F.coalesce("probe_lines", F.lit(0)).cast("long").alias("probe_lines"),
                     (F.col("_order") > 1).alias("repeated")))
+
+
+# Per known driver: name, recordings, distinct delivered lines, recorded seconds and session starts.
+DRIVER_RECORDING_SUMMARY_SQL = (
+    "WITH lines AS (SELECT DISTINCT ON (recording_id, line_no) recording_id, line_no, "
+    f"{F_.parse(S.TIME)} AS ts FROM samples), "
+    "per_rec AS (SELECT recording_id, count(*) AS n_lines, "
+    "CASE WHEN count(ts) >= 2 THEN max(ts) - min(ts) ELSE 0.0 END AS seconds FROM lines GROUP BY recording_id) "
+    "SELECT r.driver_id, d.driver_name, count(*) AS n_recordings, coalesce(sum(p.n_lines), 0) AS n_lines, "
+    "coalesce(sum(p.seconds), 0.0) AS seconds, min(r.started_at) AS first_start, max(r.started_at) AS last_start "
+    "FROM recordings r LEFT JOIN per_rec p USING (recording_id) LEFT JOIN drivers d USING (driver_id) "
+    "WHERE r.driver_id IS NOT NULL GROUP BY r.driver_id, d.driver_name")
