@@ -12,8 +12,8 @@ import pyarrow as pa
 
 from drivelens.llm.words import slices, split_words
 
-#: Bytes of text encoded at once, and words remembered by a Python worker.
-SLICE_BYTES, KNOWN_WORDS = 8_000_000, 400_000
+#: Bytes of text encoded at once, and words after which a Python worker forgets those it used before the last as many.
+SLICE_BYTES, KNOWN_WORDS = 8_000_000, 300_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -31,20 +31,51 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
-        apart, together = self._encode(["one,", "Two"]), self._encode(["one, \n Two "])
+        self.before: dict[str, list[int]] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 2, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        apart, together = self._encode(["one", ",", "Two"]), self._encode(["one, \n Two "])
         if list(chain(*apart)) != together[0]:
             raise ValueError("the tokenizer doesn't encode words independently of the white space around them")
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        """Encode words of letters, many in one text; each gives one id that ends a word, or else they are encoded singly."""
+        found = []
+        parts = [words[low:low + 500] for low in range(0, len(words), 500)]
+        for part, ids in zip(parts, self._encode([" ".join(part) for part in parts])):
+            ends = (np.flatnonzero(self.ends_word[np.minimum(ids, len(self.ends_word) - 1)]) + 1).tolist()
+            found += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(part) else self._encode(part)
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Know the ids of ``words``; those used longest ago are forgotten."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.before = {}, self.known
+        known, before, new, closed = self.known, self.before, set(), []
+        for word in words:
+            if word not in known:
+                if word in before:
+                    known[word] = before[word]
+                elif word[-1:] in (".", ",") and word[:-1].isalpha():  # always two tokens or more: the word and its mark
+                    closed.append(word)
+                    new.add(word[:-1])
+                else:
+                    new.add(word)
+        new = [w for w in new if w not in known]
+        plain = [w for w in new if w.isalpha()]
+        known.update(zip(plain, self._encode_plain(plain)))
+        other = [".", ",", *(w for w in new if not w.isalpha())]
+        known.update(zip(other, self._encode(other)))
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in closed)
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has the ids [offsets[i], offsets[i + 1]), the last of which is ``end``."""
         codes, distinct, offsets = split_words(texts)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(distinct)
         encoded = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
