@@ -25,7 +25,7 @@ from drivelens.operators.components import connected_components
 from drivelens.session import ensure_checkpoint_dir
 
 #: Bytes of text whose shingles are held in memory at once (one longer text is held whole).
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int,

@@ -26,7 +26,7 @@ BUCKETS, RANK = 1 << 14, 8
 STRUCTURE = ["words", "characters", "lines", "distinct_words", "repeats_in_a_row", "most_frequent_word", "distinct_lines",
              "word_length", "letters", "digits", "punctuation", "capitals", "distinct_pairs", "empty"]
 #: Bytes of text whose features are computed at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def structure(texts: pa.Array, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from drivelens.llm.words import slices, split_words
 
 #: Bytes of text encoded at once, and words after which a Python worker forgets those it used before the last as many.
-SLICE_BYTES, KNOWN_WORDS = 8_000_000, 300_000
+SLICE_BYTES, KNOWN_WORDS = 4_000_000, 150_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
