@@ -4,9 +4,8 @@ Neighbours are found with a grid join: every point is keyed by its cell of width
 joined with the points of the 3^d surrounding cells, and filtered on exact distance.
 Identical points are collapsed first, with a weight, since zero-filled channels make
 many duplicates; labels reach the original rows by a join on the vector, so a vector
-shared by very many rows is never gathered into one row. Clusters are the connected components of the core points, found by
-iterated min-label propagation with pointer jumping; each round is checkpointed to the
-shared checkpoint folder so lineage stays short and lost executors cost one round.
+shared by very many rows is never gathered into one row. Clusters are the connected
+components of the core points.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelens.operators.ordering import chunked_rank, reuse
+from drivelens.operators import components
+from drivelens.operators.ordering import chunked_rank
 from drivelens.session import ensure_checkpoint_dir
 
 
@@ -59,32 +59,15 @@ def neighbour_pairs(points: DataFrame, group: str, vec: str, dims: int, eps: flo
             .select(group, "a", "b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """(group, pid, label): label is the smallest node id of the node's component.
 
-    ``edges`` holds (group, a, b) in both directions. Each round takes the smallest label
-    among a node and its neighbours, then jumps every label to its own label's label,
-    which shortens long chains geometrically. Stops when no label changes.
+    ``edges`` holds (group, a, b); nodes without edges are components of their own.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(group, "pid", F.col("pid").alias("label"))
-    edges = reuse(edges.select(group, "a", "b"))
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.select(group, F.col("pid").alias("a"), F.col("label").alias("_la")), [group, "a"])
-                   .groupBy(group, F.col("b").alias("pid")).agg(F.min("_la").alias("_offer")))
-        lowered = (labels.join(offered, [group, "pid"], "left")
-                   .select(group, "pid", F.col("label").alias("_old"), F.least("label", "_offer").alias("label")))
-        parents = lowered.select(group, F.col("pid").alias("label"), F.col("label").alias("_ll"))
-        jumped = (lowered.join(parents, [group, "label"], "left")
-                  .select(group, "pid", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-                  .withColumn("_changed", F.col("label") != F.col("_old"))
-                  .drop("_old")
-                  .checkpoint(eager=True))
-        changed = jumped.filter("_changed").limit(1).count()
-        labels = jumped.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    found = components.connected_components(edges.select(
+        F.struct(group, F.col("a").alias("pid")).alias("a"), F.struct(group, F.col("b").alias("pid")).alias("b")))
+    labels = found.select("node.*", F.col("component.pid").alias("label"))
+    return nodes.join(labels, [group, "pid"], "left").select(group, "pid", F.coalesce("label", "pid").alias("label"))
 
 
 def number_clusters(labels: DataFrame, group: str, key_fields: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from drivelens import schema as S
 from drivelens.operators.lines import distinct_lines
@@ -31,11 +32,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    """The file status of a path on any file system that Spark reads, or None if there is none."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows stored at ``path``; none if nothing was written yet or a first write was stopped."""
+    if _status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -47,7 +55,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -57,19 +65,12 @@ def sample_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return table_stream(spark, tables_dir, "samples", max_files_per_trigger)
 
 
-def append_new_lines(batch: DataFrame, store_path: str) -> DataFrame:
-    """Append the batch's lines not yet in the store; returns the appended distinct lines."""
-    spark = batch.sparkSession
+def new_lines_only(batch: DataFrame, store_path: str, store_schema: StructType) -> DataFrame:
+    """The batch's distinct lines that the store lacks, fixed before the store changes."""
     lines = distinct_lines(batch, RAW_COLUMNS[2:]).select(*RAW_COLUMNS)
-    if _exists(spark, store_path):
-        known = spark.read.parquet(store_path).select(S.RECORDING, S.LINE)
-        lines = lines.join(known, [S.RECORDING, S.LINE], "left_anti")
-    # Fix the batch's new lines before the store changes: evaluated later, the anti-join
-    # would see them as already stored.
-    ensure_checkpoint_dir(spark)
-    lines = lines.checkpoint(eager=True)
-    lines.write.mode("append").partitionBy(S.RECORDING).parquet(store_path)
-    return lines
+    known = stored(batch.sparkSession, store_path, store_schema).select(S.RECORDING, S.LINE)
+    ensure_checkpoint_dir(batch.sparkSession)
+    return lines.join(known, [S.RECORDING, S.LINE], "left_anti").checkpoint(eager=True)
 
 
 def replace_recordings(df: DataFrame, path: str) -> None:
@@ -86,12 +87,12 @@ def run_to_completion(stream_writer, checkpoint: str) -> None:
 def ingest_incremental(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
     """Stream sample chunks into the typed sample table at ``run_dir``/typed; returns its path."""
     recordings = read_table(spark, tables_dir, "recordings")
-    raw_path = os.path.join(run_dir, "raw_lines")
     typed_path = os.path.join(run_dir, "typed")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        added = append_new_lines(df, raw_path)
-        typed_samples(added, recordings).write.mode("append").partitionBy(S.RECORDING).parquet(typed_path)
+        # The typed table itself tells which lines are new, so a stop at any point loses none.
+        schema = typed_samples(df.select(*RAW_COLUMNS), recordings).schema
+        typed_samples(new_lines_only(df, typed_path, schema), recordings).write.mode("append").partitionBy(S.RECORDING).parquet(typed_path)
 
     run_to_completion(sample_stream(spark, tables_dir).writeStream.foreachBatch(batch),
                       os.path.join(run_dir, "checkpoint"))
@@ -109,15 +110,17 @@ def upsert_window_features(existing_path: str, new_lines: DataFrame, raw_store:
                            recordings: DataFrame) -> None:
     """Merge newly arrived lines into a stored window-feature table.
 
-    Lines are added to the raw line store; every recording that received a line has its
-    windows recomputed from all of its lines and its partition replaced, so windows that
-    no longer exist disappear and a repeated merge changes nothing.
+    Lines are added to the raw line store; every recording in ``new_lines`` has its windows
+    recomputed from all of its lines and its partition replaced, also if its lines were
+    stored before. So windows that no longer exist disappear, a repeated merge changes
+    nothing, and one that was stopped between the two writes is made good by repeating it.
     """
     spark = new_lines.sparkSession
-    added = append_new_lines(new_lines, raw_store)
-    touched = added.select(S.RECORDING).distinct()
+    schema = new_lines.select(*RAW_COLUMNS).schema
+    new_lines_only(new_lines, raw_store, schema).write.mode("append").partitionBy(S.RECORDING).parquet(raw_store)
+    touched = new_lines.select(S.RECORDING).distinct()
     if touched.limit(1).count() > 0:
-        lines = spark.read.parquet(raw_store).join(touched, S.RECORDING, "left_semi")
+        lines = stored(spark, raw_store, schema).join(touched, S.RECORDING, "left_semi")
         features = long_window_features(window_feature_table(lines, recordings))
         replace_recordings(features, existing_path)
 
@@ -195,10 +198,8 @@ def streaming_dtw_identification(spark: SparkSession, tables_dir: str) -> DataFr
 
     def batch(df: DataFrame, batch_id: int) -> None:
         requests = df.dropDuplicates(["request_id"])
-        if _exists(spark, answers_path):
-            done = spark.read.parquet(answers_path).select("request_id")
-            requests = requests.join(done, "request_id", "left_anti")
-        requests = requests.checkpoint(eager=True)
+        done = stored(df.sparkSession, answers_path, df.select("request_id").schema)
+        requests = requests.join(done, "request_id", "left_anti").checkpoint(eager=True)
         if requests.limit(1).count() > 0:
             answers = nearest_by_request(request_distances(spark, tables_dir, requests), requests)
             answers.checkpoint(eager=True).write.mode("append").parquet(answers_path)
