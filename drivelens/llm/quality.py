@@ -173,10 +173,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learnable(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, label) of the labelled documents that aren't held out; null ids match nothing."""
-    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+def learnable(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> DataFrame:
+    """(text, label) of up to ``sample_rows`` labelled documents that aren't held out; null ids match nothing.
+
+    The sample is drawn from the labels alone, by the ids' hashes, and is small enough to be
+    sent to every executor, so that no text is moved but those in the sample.
+    """
+    known = (labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+             .select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "label")
 
 
 def keep_good(docs: DataFrame, fitted: bytes | None, text_col: str = "text", least: float = 0.3) -> DataFrame:
