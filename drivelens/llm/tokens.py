@@ -5,15 +5,22 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from drivelens.llm.words import slices, split_words
 
-#: Bytes of text encoded at once, and words after which a Python worker forgets those it used before the last as many.
-SLICE_BYTES, KNOWN_WORDS = 4_000_000, 150_000
+#: Bytes of text encoded at once, and words after which a Python worker forgets half of them.
+SLICE_BYTES, KNOWN_WORDS = 4_000_000, 500_000
+
+#: Stands after each word when many are encoded in one text.
+MARK = "|"
+
+#: A letter or digit, the punctuation that ends its word, and what follows. Apart, there are fewer different words to encode.
+CLOSED = r"([\p{L}\p{N}])([.,;:!?$%&#*)]+)(\s|$)"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -23,66 +30,64 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space and treats each word by itself."""
+    """Encodes texts with a tokenizer that drops white space and treats each word by itself.
+
+    The ids of all remembered words lie one after another in ``ids``; ``known`` tells a
+    word's place among them, ``sizes`` how many ids it has and ``used`` when it was last met.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs as many tasks as there are cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-        self.before: dict[str, list[int]] = {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 2, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        apart, together = self._encode(["one", ",", "Two"]), self._encode(["one, \n Two "])
-        if list(chain(*apart)) != together[0]:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes, self.used, self.turn = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        apart, together, mark = self._encode(["one", ",", "Two", "!?$"]), self._encode(["one, \n Two!?$ "]), self._encode([MARK])[0]
+        if list(chain(*apart)) != together[0] or len(mark) != 1:
             raise ValueError("the tokenizer doesn't encode words independently of the white space around them")
+        self.mark = mark[0]
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _encode_plain(self, words: list[str]) -> list[list[int]]:
-        """Encode words of letters, many in one text; each gives one id that ends a word, or else they are encoded singly."""
-        found = []
-        parts = [words[low:low + 500] for low in range(0, len(words), 500)]
-        for part, ids in zip(parts, self._encode([" ".join(part) for part in parts])):
-            ends = (np.flatnonzero(self.ends_word[np.minimum(ids, len(self.ends_word) - 1)]) + 1).tolist()
-            found += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(part) else self._encode(part)
-        return found
-
     def _learn(self, words: list[str]) -> None:
-        """Know the ids of ``words``; those used longest ago are forgotten."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.before = {}, self.known
-        known, before, new, closed = self.known, self.before, set(), []
-        for word in words:
-            if word not in known:
-                if word in before:
-                    known[word] = before[word]
-                elif word[-1:] in (".", ",") and word[:-1].isalpha():  # always two tokens or more: the word and its mark
-                    closed.append(word)
-                    new.add(word[:-1])
-                else:
-                    new.add(word)
-        new = [w for w in new if w not in known]
-        plain = [w for w in new if w.isalpha()]
-        known.update(zip(plain, self._encode_plain(plain)))
-        other = [".", ",", *(w for w in new if not w.isalpha())]
-        known.update(zip(other, self._encode(other)))
-        known.update((w, known[w[:-1]] + known[w[-1]]) for w in closed)
+        """Remember the ids of new words, encoded many in one text with a mark after each."""
+        parts = [words[low:low + 500] for low in range(0, len(words), 500)]
+        ids, sizes = [self.ids], [self.sizes]
+        for part, joined in zip(parts, self._encode([f" {MARK} ".join([*part, ""]) for part in parts])):
+            found = np.array(joined, np.uint32)
+            marks = np.flatnonzero(found == self.mark)
+            if len(marks) == len(part):
+                ids.append(found[found != self.mark])
+                sizes.append(np.diff(marks, prepend=-1) - 1)
+            else:  # a word holds the mark itself
+                each = self._encode(part)
+                ids.append(np.array([*chain(*each)], np.uint32))
+                sizes.append(np.array([*map(len, each)], np.int64))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.used = np.append(self.used, np.zeros(len(words), np.int64))
+
+    def _forget(self) -> None:
+        """Forget the half of the words that was met longest ago."""
+        keep = self.used > np.median(self.used)
+        self.known = {word: place for place, word in enumerate(compress(self.known, keep))}
+        self.ids, self.sizes, self.used = self.ids[np.repeat(keep, self.sizes)], self.sizes[keep], self.used[keep]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has the ids [offsets[i], offsets[i + 1]), the last of which is ``end``."""
-        codes, distinct, offsets = split_words(texts)
-        self._learn(distinct)
-        encoded = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
-        each = sizes[codes]
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        codes, distinct, offsets = split_words(pc.replace_substring_regex(texts, CLOSED, r"\1 \2\3"))
+        self._learn([w for w in distinct if w not in self.known])
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.turn += 1
+        self.used[places] = self.turn
+        each = self.sizes[places][codes]
         ends = np.concatenate([[0], np.cumsum(each)])
-        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        ids = flat[np.repeat(shift, each) + np.arange(ends[-1])]
+        shift = (np.cumsum(self.sizes) - self.sizes)[places][codes] - ends[:-1]
+        ids = self.ids[np.repeat(shift, each) + np.arange(ends[-1])]
         stops = ends[offsets[1:]]
         return np.insert(ids, stops, end), np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
 
