@@ -48,6 +48,16 @@ def may_reach(unit: np.ndarray, factors: np.ndarray, threshold: float) -> np.nda
     return reach & reach.T
 
 
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of the numbers 0 to ``n`` - 1 that each reaches through the links between ``a`` and ``b``."""
+    least = np.arange(n)
+    while (apart := least[a] != least[b]).any():
+        one, other = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        least = least[least]
+    return least
+
+
 def _encode(tables: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,7 +75,7 @@ def _encode(tables: int):
 
 
 def _compare(kind: pa.DataType, tables: int, threshold: float):
-    """Arrow batches of bucket members, ordered by bucket, to (id, links, smallest linked id)."""
+    """Arrow batches of bucket members, ordered by bucket, to (id, links, smallest id of its component in the bucket)."""
 
     def links(rows: pa.Table) -> pa.RecordBatch | None:
         points = matrix(rows["vector"])
@@ -88,9 +98,7 @@ def _compare(kind: pa.DataType, tables: int, threshold: float):
         found = np.bincount(a[new], weight[b[new]], len(unit)) + np.bincount(b[new], weight[a[new]], len(unit))
         ids = rows["id"].to_pylist()
         rank = np.argsort(np.argsort(np.array(ids)))
-        least = rank.copy()
-        np.minimum.at(least, a, rank[b])
-        np.minimum.at(least, b, rank[a])
+        least = smallest_linked(len(unit), rank[a], rank[b])[rank]
         by_rank, some = sorted(ids), np.unique(np.concatenate([a, b])).tolist()
         return pa.record_batch({"id": pa.array([ids[i] for i in some], kind), "links": pa.array(found[some].astype(np.int64)),
                                 "least": pa.array([by_rank[least[i]] for i in some], kind)})

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from drivelens.llm.graph_search import nearest_neighbours
-from drivelens.llm.vector_dedup import encode, may_reach, near_duplicate_vectors, rotations
+from drivelens.llm.vector_dedup import encode, may_reach, near_duplicate_vectors, rotations, smallest_linked
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int, rank string"
 ODD = [(900, None, 1, ""), (901, [0.0] * 16, 1, ""), (902, [float("nan")] + [1.0] * 15, 1, ""), (903, [None] + [1.0] * 15, 1, ""),
@@ -73,3 +73,18 @@ def test_links_match_comparison_of_all_pairs(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (linked[i].sum(), component[i], component[i] == i)
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i, *_ in ODD)
     assert near_duplicate_vectors(table(spark, points[:1], [1]).limit(0)).count() == 0
+
+
+def test_copies_linked_only_through_the_largest_id_are_one_component(spark):
+    star = np.hstack([np.eye(15) * 0.3, np.full((15, 1), 0.95)])
+    star = np.vstack([star, np.eye(16)[15]])
+    unit = star / np.linalg.norm(star, axis=1, keepdims=True)
+    assert (unit[:15] @ unit[15] > 0.93).all() and (unit[:15] @ unit[:15].T < 0.93)[~np.eye(15, dtype=bool)].all()
+    found = near_duplicate_vectors(table(spark, star, [1] * 16)).filter("vec_id < 16").orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id, r.kept) for r in found] == [(1, 0, True)] + [(1, 0, False)] * 14 + [(15, 0, False)]
+
+
+def test_smallest_linked_follows_chains_in_any_order():
+    path = np.random.default_rng(4).permutation(300)
+    least = smallest_linked(302, path[1:], path[:-1])
+    assert (least[:300] == 0).all() and least[300:].tolist() == [300, 301]
