@@ -1,4 +1,12 @@
-"""Texts of known licences and the usual one-line notices, with their SPDX names."""
+"""Texts of known licences and the usual notices, with their SPDX names.
+
+Longer licences lie in the folder ``license_files``, each under its name.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+from itertools import product
 
 MIT = """MIT License
 
@@ -63,15 +71,47 @@ OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWA
 
 For more information, please refer to <https://unlicense.org/>"""
 
+
+def _bsd() -> list[tuple[str, str]]:
+    """The BSD licences with and without title and clause numbers, by the usual names for the holder."""
+    found = []
+    titles = ("", "{} License", "The {} License", '{} "{}" License')
+    names = (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("REGENTS", "REGENTS"), ("AUTHOR", "AUTHOR"))
+    for title, numbered, (holders, holder) in product(titles, (True, False), names):
+        disclaimer = BSD_DISCLAIMER.replace("COPYRIGHT HOLDERS", holders).replace("COPYRIGHT HOLDER", holder)
+        for name, called, nickname, endorsements in (
+                ("BSD-2-Clause", "BSD 2-Clause", "Simplified", [""]),
+                ("BSD-3-Clause", "BSD 3-Clause", "New or Revised", [BSD_ENDORSEMENT, BSD_ENDORSEMENT.replace("copyright holder", "University")])):
+            for endorsement in endorsements:
+                text = "\n\n".join([title.format(called, nickname), BSD_CONDITIONS, endorsement, disclaimer])
+                for number in () if numbered else ("1. ", "2. ", "3. "):
+                    text = text.replace(f"\n{number}", "\n* ")
+                found.append((text, name))
+    return found
+
+
+def _long() -> list[tuple[str, str]]:
+    """The licences of ``license_files``, whole and without what follows their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda f: f.name):
+        text, name, end = file.read_text("utf-8"), file.name.removesuffix(".txt"), "END OF TERMS AND CONDITIONS"
+        terms = text.partition(end)[0]
+        found += [(form, name) for form in dict.fromkeys([text, terms + end if end in text else text, terms])]
+    return found
+
+
 #: (text, name). A licence that is often copied without its title is listed in both forms.
 LICENSES = [
     (MIT, "MIT"),
     (MIT.split("\n\n", 1)[1], "MIT"),
+    ("The " + MIT, "MIT"),
+    (MIT.replace("MIT License", "The MIT License (MIT)", 1), "MIT"),
     (ISC, "ISC"),
     (ISC.split("\n\n", 1)[1], "ISC"),
-    ("\n\n".join([BSD_CONDITIONS, BSD_DISCLAIMER]), "BSD-2-Clause"),
-    ("\n\n".join([BSD_CONDITIONS, BSD_ENDORSEMENT, BSD_DISCLAIMER]), "BSD-3-Clause"),
+    ("The " + ISC, "ISC"),
+    *_bsd(),
     (UNLICENSE, "Unlicense"),
+    *_long(),
 ]
 
 #: The names that notices use, and the SPDX name.
@@ -81,6 +121,7 @@ TITLES = [
     ("the Apache License, Version 2.0", "Apache-2.0"),
     ("the GNU General Public License, version 2", "GPL-2.0"),
     ("the GNU General Public License, version 3", "GPL-3.0"),
+    ("the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
     ("the GNU Lesser General Public License, version 3", "LGPL-3.0"),
     ("the GNU Affero General Public License, version 3", "AGPL-3.0"),
     ("the Mozilla Public License, version 2.0", "MPL-2.0"),
@@ -89,7 +130,35 @@ TITLES = [
     ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
 ]
 
-#: (notice, name) of every title in the usual sentences.
+#: (licence, its versions, name) of the family whose files carry the same header.
+GNU = [
+    ("GNU General Public License", ("1", "2", "3"), "GPL"),
+    ("GNU Lesser General Public License", ("2", "2.1", "3"), "LGPL"),
+    ("GNU Affero General Public License", ("3",), "AGPL"),
+]
+
+
+def _headers() -> list[tuple[str, str]]:
+    """The sentences at the head of source files that name their licence."""
+    apache = 'the Apache License, Version 2.0 (the "License")'
+    found = [(f"{start} {apache}{rest}", "Apache-2.0") for start in ("Licensed under", "Licensed to you under", "The ASF licenses this file to you under")
+             for rest in ("", "; you may not use this file except in compliance with the License")]
+    found += [(f"This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0{rest}", "MPL-2.0") for rest in ("", ".")]
+    for (title, versions, short), subject in product(GNU, ("This program", "This library", "This file", "This software")):
+        may = f"{subject} is free software; you can redistribute it and/or modify it under the terms of the {title}"
+        by = "as published by the Free Software Foundation"
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            found += [(f"{may} {terms}", name) for terms in (
+                f"{by}; either version {version} of the License, or (at your option) any later version",
+                f"{by}; version {version} of the License", f"{by}; version {version}", f"version {version} {by}", f", version {version}, {by}")]
+    return found
+
+
+#: (notice, name) of every title in the usual sentences, of the headers of source files and of SPDX tags.
 NOTICES = [(f"{sentence} {title}", name) for title, name in TITLES for sentence in (
     "Licensed under", "Released under", "Distributed under", "This work is licensed under", "This software is licensed under",
     "This program is released under", "License:")]
+NOTICES += _headers()
+NOTICES += [(f"SPDX-License-Identifier: {name}{suffix}", name) for name in sorted({name for _, name in LICENSES + NOTICES})
+            for suffix in ("", *(("-only", "-or-later") if "GPL" in name or "GFDL" in name else ()))]

@@ -1,5 +1,6 @@
 """Sharding, mixing, quality scores and licences."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -132,3 +133,35 @@ def test_licences_are_found_in_other_clothes(spark):
     assert by_id[3] == (None, ["MIT"])
     assert [by_id[10 + i][0] for i in range(len(LICENSES))] == [name for _, name in LICENSES]
     assert license_matches(docs.limit(0)).count() == 0
+
+
+def test_long_licences_are_found_whatever_their_line_breaks(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    whole = {name: text for text, name in reversed(LICENSES)}
+    wide = [re.sub(r"(?<=[a-z,;]) *\n *(?=[a-z])", " ", whole[name]) for name in names]
+    moved = whole["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    titled = "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\n\n" + next(text for text, name in LICENSES if name == "BSD-3-Clause")
+    # A clause made up for the test.
+    changed = whole["Apache-2.0"].replace("(c) You must retain", "(c) You may drop")
+    texts = [*[whole[name] for name in names], *wide, moved, titled, changed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.license for r in license_matches(docs).orderBy("doc_id").collect()] == [*names, *names, "GPL-2.0", "BSD-3-Clause", None]
+
+
+def test_headers_of_source_files_name_their_licence(spark):
+    apache = """# Copyright 2020 Somebody
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    texts = [apache, gpl, mpl, "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", f"{mpl}\n\n{apache}\ncode"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.notices for r in license_matches(docs).orderBy("doc_id").collect()] == [
+        ["Apache-2.0"], ["GPL-3.0"], ["MPL-2.0"], ["GPL-2.0"], ["MPL-2.0", "Apache-2.0"]]
