@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens.session import ensure_checkpoint_dir
+from drivelens.streaming.incremental import stored
+
+MAP_SCHEMA = "version int, slot int, shard int"
 
 
 def virtual_slot(slots: int, *columns: Column) -> Column:
@@ -65,6 +68,27 @@ def rebalanced_slot_map(slot_map: DataFrame, sizes: DataFrame, shards: int) -> D
     return whole.select((F.col("version") + 1).alias("version"), F.inline(F.concat("kept", dealt)))
 
 
+def stored_slot_map(sizes: DataFrame, shards: int, slots: int, store: str) -> DataFrame:
+    """The next version of the map kept under the path ``store``, which is added to the earlier ones.
+
+    The latest version is edited for the slots' present sizes; the first is dealt anew. A
+    version is one file, so a stopped run leaves all of it or nothing. One run at a time may
+    add to a store.
+    """
+    spark = sizes.sparkSession
+    versions = stored(spark, store, MAP_SCHEMA)
+    latest = versions.agg(F.max("version")).first()[0]
+    if latest:
+        known = versions.filter(F.col("version") == latest)
+        if known.count() != slots:
+            raise ValueError(f"the slot map in {store} does not have {slots} slots")
+        edited = rebalanced_slot_map(known, sizes, shards)
+    else:
+        edited = new_slot_map(sizes, shards, slots)
+    edited.coalesce(1).write.mode("append").parquet(store)
+    return stored(spark, store, MAP_SCHEMA).filter(F.col("version") == (latest or 0) + 1)
+
+
 def place_records(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """``records`` (slot, ...) with their shard and position, gapless from 0 within the shard.
 
@@ -80,11 +104,14 @@ def place_records(records: DataFrame, slot_map: DataFrame, order: list[str]) ->
             .withColumn("position", F.col("start") + F.col("at") - 1).drop("start", "at"))
 
 
-def shard_by_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 8, slots: int = 4096) -> DataFrame:
+def shard_by_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 8, slots: int = 4096,
+                   store: str | None = None) -> DataFrame:
     """(id, size, text_crc32, slot, shard, position) of every row of ``docs``.
 
     Size is the text's UTF-8 bytes plus 1. The slot comes from the id and the text; the
-    shards' bytes are near equal, as far as the largest slot allows.
+    shards' bytes are near equal, as far as the largest slot allows. With a path ``store``
+    the map of slots to shards is kept there, and a later call for a grown corpus or another
+    number of shards moves only the slots that it must; without one, slots are dealt anew.
 
     A null text has no bytes, and its checksum is that of an empty one. Null ids and
     repeated rows are placed like others, copies of a row in one slot. Extra columns are
@@ -95,6 +122,7 @@ def shard_by_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     records = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
                           F.crc32(text.cast("binary")).alias("text_crc32"))
     records = records.withColumn("slot", virtual_slot(slots, F.col("id"), F.col("text_crc32"))).checkpoint()
-    slot_map = new_slot_map(slot_sizes(records), shards, slots)
+    sizes = slot_sizes(records)
+    slot_map = stored_slot_map(sizes, shards, slots, store) if store else new_slot_map(sizes, shards, slots)
     return place_records(records, slot_map, ["id", "text_crc32", "size"]).select(
         F.col("id").alias(id_col), "size", "text_crc32", "slot", "shard", "position")

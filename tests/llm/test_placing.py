@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from drivelens.llm.license_texts import LICENSES
@@ -55,6 +56,22 @@ def test_rebalancing_moves_few_slots(spark):
         assert sum(old[r.slot] != r.shard for r in second) < 64 * (0.15 if shards == 4 else 0.4)
 
 
+def test_a_stored_map_keeps_most_documents_in_their_shards(spark, tmp_path):
+    docs, store = documents(spark).filter("doc_id <> 3"), str(tmp_path / "slots")
+    grown = docs.union(spark.createDataFrame([(10_000 + i, "new " * (i % 50), "a", 0) for i in range(60)], DOCS))
+    first = {r.doc_id: r.shard for r in shard_by_slots(docs, slots=256, store=store).collect()}
+    second = shard_by_slots(grown, slots=256, store=store).collect()
+    load = Counter()
+    for r in second:
+        load[r.shard] += r.size
+    assert len(second) == grown.count() and max(load.values()) < 1.1 * min(load.values())
+    assert sum(first[r.doc_id] != r.shard for r in second if r.doc_id in first) < 0.25 * len(first)
+    versions = spark.read.parquet(store).groupBy("version").count().orderBy("version").collect()
+    assert [tuple(v) for v in versions] == [(1, 256), (2, 256)]
+    with pytest.raises(ValueError, match="128 slots"):
+        shard_by_slots(docs, slots=128, store=store)
+
+
 def expected_targets(sizes):
     """Share the total by weight, and the excess over three times a source's size again, until none is left."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
