@@ -39,7 +39,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s.live)).cast("bigint").alias("n_live"),
-                        F.array_max(F.col("spans.owners")).alias("most_owners"))
+                        F.array_max(F.col("spans.owners")).alias("most_owners"),
+                        F.array_max(F.col("spans.repositories")).alias("most_repositories"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,8 +61,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Each span has kind, start, end (code points, end exclusive), the digest of the secret,
     the number of distinct owners and repositories in which it occurs, and whether it looks
-    live: it does unless ``copied_from`` owners or more hold it. Owner and repository
-    default to the column ``source``.
+    live: it does unless ``copied_from`` owners or more hold it. Repositories don't decide, as
+    an owner may use one live key in many of them. Owner and repository default to the
+    column ``source``.
 
     Null and empty texts have no spans. Unknown (null) owners do not count; a secret that
     only they hold looks live. Repeated rows give repeated results and do not raise the
