@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelens.llm import graph_search, licenses, mixing, near_dedup, packing, quality, secrets, slots, tier_packing, vector_dedup
+from drivelens.llm import graph_search, hard_negatives, licenses, mixing, near_dedup, packing, quality, repeats, secrets, slots, tier_packing, vector_dedup, whitening
 from drivelens.sources.tables import read_table
 
 #: Span kinds of :data:`secrets.KINDS` that every scan reports.
@@ -83,3 +83,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = quality.fit_quality_model(quality.learnable(docs, read_table(spark, tables_dir, "labels")))
     scored = quality.quality_scores(docs, fitted)
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses as passages of 20 words or more that stand earlier, and a digest of the rest."""
+    kept = repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's 32 leading coordinates, uncorrelated and of unit variance, one row per coordinate."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return (found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"),
+                    "identity_error"))
+
+
+def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh one counts as of the next label, so that labels cut through groups."""
+    table = read_table(spark, tables_dir, "embeddings")
+    moved = table.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(moved, F.col("vec_id") % 100 == 0)

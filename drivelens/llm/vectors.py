@@ -8,10 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bounded(vector: Column, limit: float = float("inf")) -> Column:
+    """Whether a vector has components and all are known, finite and smaller than ``limit``."""
+    small = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
+    return F.coalesce(small & (F.size(vector) > 0), F.lit(False))
+
+
 def comparable(vector: Column) -> Column:
     """Whether a vector has a direction: no null or non-finite component, and not all zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return bounded(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
