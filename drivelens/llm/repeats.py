@@ -30,7 +30,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Bytes of text that are cut to their kept words at once.
-KEEP_BYTES = 8_000_000
+KEEP_BYTES = 4_000_000
 
 #: Columns between steps. A row without text is a passage to remove, words ``start`` to ``stop`` of a document.
 COLUMNS = ["key", "id", "version", "start", "stop", "text"]
@@ -118,7 +118,7 @@ class Windows:
         else:  # any key will do that spreads the rows, and is the same when a lost slice is read again
             slice_hash = np.uint64(xxhash.xxh3_64_intdigest(self.rows["version"].to_numpy().tobytes()))
             key, texts = mix(np.arange(len(first)).astype(np.uint64) + slice_hash).astype(np.int64), pa.nulls(len(first), pa.string())
-        source, start = self.rows.take(row[first]), self.start[at][first]
+        source, start = self.rows.select(["id", "version"]).take(row[first]), self.start[at][first]
         return pa.table([pa.array(key), source["id"], source["version"], pa.array(start), pa.array(start + lengths), texts], names=COLUMNS)
 
 
@@ -223,7 +223,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20,
-                    slice_bytes: int = 8_000_000) -> DataFrame:
+                    slice_bytes: int = 4_000_000) -> DataFrame:
     """(id, n_words, n_removed, text) for every row of ``docs``, without the passages that repeat.
 
     A word goes if a window of ``size`` words that covers it also starts earlier: in a
