@@ -190,7 +190,7 @@ def repeated_spans(docs: DataFrame, size: int, slice_bytes: int, phrases: tuple[
     schema = f"key bigint, id {kind}, version bigint, start bigint, stop bigint, text string"
     spans, rows = None, docs
     for phrase in (*phrases, size):
-        settled = (rows.mapInArrow(_cut(size, phrase, slice_bytes), schema).repartition("key").sortWithinPartitions("key", "id", "start")
+        settled = (rows.mapInArrow(_cut(size, phrase, slice_bytes), schema).repartition("key").sortWithinPartitions("key")
                    .mapInArrow(_settle(size, phrase, slice_bytes), schema).checkpoint())
         found = settled.filter("text IS NULL").select("id", "version", "start", "stop")
         spans = found if spans is None else spans.unionByName(found)
