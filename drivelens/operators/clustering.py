@@ -1,81 +1,125 @@
-"""Density clustering (DBSCAN semantics) and connected components as DataFrame jobs.
-
-Neighbours are found with a grid join: every point is keyed by its cell of width eps,
-joined with the points of the 3^d surrounding cells, and filtered on exact distance.
-Identical points are collapsed first, with a weight, since zero-filled channels make
-many duplicates; labels reach the original rows by a join on the vector, so a vector
-shared by very many rows is never gathered into one row. Clusters are the connected
-components of the core points.
+"""Density clustering (DBSCAN semantics) as DataFrame jobs, cell by cell.
+
+Points lie in cells so small that all points of one cell are neighbours. So a cell with
+enough points has only core points, and a cluster is a connected set of cells. Whether two
+cells are linked is mostly settled by the boxes around their points: the farthest corners
+are near enough, or the nearest ones too far. Where boxes leave it open they are halved, and
+pairs of points are listed only between small ones. So a dense region, even if it holds most
+points, gives a few rows per cell and no list of its pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelens.operators import components
 from drivelens.operators.ordering import chunked_rank
 from drivelens.session import ensure_checkpoint_dir
 
+#: Pairs of points that two boxes may list.
+LISTED_PAIRS = 1024
 
-def distinct_points(points: DataFrame, group: str, vec: str, members: list[str]) -> DataFrame:
-    """Collapse identical vectors of a group into one point with a weight.
+#: After so many halvings a box is thinner than the rounding of a distance.
+HALVINGS = 40
 
-    The point's id is the smallest member key (a struct of ``members``), which is what
-    clusters are ordered by. Both aggregates merge map-side, so a vector shared by a
-    large share of all rows still reduces to one row before the shuffle.
-    """
-    return points.groupBy(group, vec).agg(
-        F.min(F.struct(*members)).alias("pid"), F.count(F.lit(1)).alias("weight"))
 
+def cell_of(vec: str, side: float, halvings: int = 0) -> Column:
+    """Which cell of width ``side``, halved so often, holds a point."""
+    return F.transform(vec, lambda x: F.floor(x / F.lit(side) * F.lit(2.0 ** halvings)))
 
-def label_members(points: DataFrame, pts: DataFrame, assigned: DataFrame, group: str, vec: str,
-                  members: list[str], noise: int | None = None) -> DataFrame:
-    """Hand each distinct point's cluster back to every original row with its vector.
 
-    The join is on (group, vector); a vector shared by a very large number of rows is a
-    skewed key on the row side only, which adaptive execution splits.
-    """
-    by_vec = pts.select(group, vec, "pid").join(assigned, [group, "pid"], "left").drop("pid")
-    cluster = F.col("cluster") if noise is None else F.coalesce("cluster", F.lit(noise))
-    return points.select(group, vec, *members).join(by_vec, [group, vec], "left").select(
-        group, *members, cluster.cast("int").alias("cluster"))
-
-
-def neighbour_pairs(points: DataFrame, group: str, vec: str, dims: int, eps: float) -> DataFrame:
-    """(group, a, b) for all ordered pairs of distinct points within distance eps (a != b)."""
-    cell = F.array(*[F.floor(F.col(vec)[i] / F.lit(eps)).cast("long") for i in range(dims)])
-    keyed = points.select(group, "pid", vec, cell.alias("cell"))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in product((-1, 0, 1), repeat=dims)])
-    probes = keyed.select(group, F.col("pid").alias("a"), F.col(vec).alias("_va"),
-                          F.explode(offsets).alias("_off"), "cell").select(
-        group, "a", "_va", F.zip_with("cell", "_off", lambda c, o: c + o).alias("cell"))
-    targets = keyed.select(group, F.col("pid").alias("b"), F.col(vec).alias("_vb"), "cell")
-    dist2 = F.aggregate(F.zip_with("_va", "_vb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-    return (probes.join(targets, [group, "cell"])
-            .filter((F.col("a") != F.col("b")) & (dist2 <= F.lit(eps * eps)))
-            .select(group, "a", "b"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str) -> DataFrame:
-    """(group, pid, label): label is the smallest node id of the node's component.
-
-    ``edges`` holds (group, a, b); nodes without edges are components of their own.
-    """
-    found = components.connected_components(edges.select(
-        F.struct(group, F.col("a").alias("pid")).alias("a"), F.struct(group, F.col("b").alias("pid")).alias("b")))
-    labels = found.select("node.*", F.col("component.pid").alias("label"))
-    return nodes.join(labels, [group, "pid"], "left").select(group, "pid", F.coalesce("label", "pid").alias("label"))
+def total(terms: list[Column]) -> Column:
+    return reduce(lambda a, b: a + b, terms)
+
+
+def squared_distance(a: str, b: str, dims: int) -> Column:
+    return total([(F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(dims)])
+
+
+def around(df: DataFrame, cell: str, per_eps: int, dims: int) -> DataFrame:
+    """Each row once for every block of cells, as wide as the neighbourhood, that may hold neighbours."""
+    steps = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=dims)])
+    return df.withColumn("step", F.explode(steps)).withColumn(
+        "near", F.zip_with(cell, "step", lambda c, s: F.floor(c / F.lit(per_eps)) + s)).drop("step")
+
+
+def block_of(cell: str, per_eps: int) -> Column:
+    return F.transform(cell, lambda c: F.floor(c / F.lit(per_eps)))
+
+
+def boxes(points: DataFrame, group: str, vec: str, dims: int, side: float, halvings: int) -> DataFrame:
+    """(group, cell, part, n, lo, hi): the smallest box around the points of each part of a cell."""
+    def corner(pick) -> Column:
+        return F.array(*[pick(F.col(vec)[i]) for i in range(dims)])
+
+    return points.groupBy(group, "cell", cell_of(vec, side, halvings).alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), corner(F.min).alias("lo"), corner(F.max).alias("hi"))
+
 
+def _side(df: DataFrame, group: str, name: str) -> DataFrame:
+    return df.select(F.col(group), *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != group])
 
-def number_clusters(labels: DataFrame, group: str, key_fields: list[str]) -> DataFrame:
-    """Number each group's components 0, 1, ... in order of their smallest member key."""
-    roots = labels.select(group, "label").distinct().select(
-        group, "label", *[F.col(f"label.{k}").alias(f"_k{i}") for i, k in enumerate(key_fields)])
-    ordered = chunked_rank(roots, [group], [F.col(f"_k{i}") for i in range(len(key_fields))], ["_k0"], "cluster")
-    return labels.join(ordered.select(group, "label", F.col("cluster").cast("int")), [group, "label"])
+
+def _open_pairs(pairs: DataFrame, dims: int, eps: float) -> DataFrame:
+    """Pairs of boxes that may hold neighbours; ``sure`` where all their points are."""
+    gaps = [F.greatest(F.lit(0.0), F.col("b_lo")[i] - F.col("a_hi")[i], F.col("a_lo")[i] - F.col("b_hi")[i]) for i in range(dims)]
+    spans = [F.greatest(F.col("b_hi")[i] - F.col("a_lo")[i], F.col("a_hi")[i] - F.col("b_lo")[i]) for i in range(dims)]
+    limit = F.lit(eps * eps)
+    return pairs.filter(total([g * g for g in gaps]) <= limit).withColumn("sure", total([s * s for s in spans]) <= limit)
+
+
+def linked_cells(points: DataFrame, group: str, vec: str, dims: int, eps: float) -> DataFrame:
+    """(group, a, b): pairs of cells, a < b, that hold neighbouring points. ``points`` has its ``cell``, and is read repeatedly."""
+    per_eps = ceil(sqrt(dims))
+    side, keys = eps / per_eps, [group, "a_cell", "b_cell"]
+    cells = boxes(points, group, vec, dims, side, 0)
+    pairs = around(_side(cells, group, "a"), "a_cell", per_eps, dims).join(
+        _side(cells, group, "b").withColumn("near", block_of("b_cell", per_eps)), [group, "near"]).filter("a_cell < b_cell")
+    links = []
+    for halvings in range(1, HALVINGS + 2):
+        pairs = _open_pairs(pairs, dims, eps).checkpoint()
+        sure = pairs.filter("sure" if halvings <= HALVINGS else "true").select(*keys).distinct()
+        pairs = pairs.join(sure, keys, "left_anti").select(*keys, "a_part", "b_part", (F.col("a_n") * F.col("b_n")).alias("listed"))
+        few = pairs.filter(F.col("listed") <= LISTED_PAIRS)
+        for name in "ab":
+            members = points.select(group, F.col("cell").alias(f"{name}_cell"), cell_of(vec, side, halvings - 1).alias(f"{name}_part"),
+                                    F.col(vec).alias(name))
+            few = few.join(members, [group, f"{name}_cell", f"{name}_part"])
+        links += [sure, few.filter(squared_distance("a", "b", dims) <= F.lit(eps * eps)).select(*keys).distinct()]
+        pairs = pairs.filter(F.col("listed") > LISTED_PAIRS).drop("listed")
+        if pairs.isEmpty():
+            break
+        halves = boxes(points, group, vec, dims, side, halvings)
+        for name in "ab":
+            parts = _side(halves, group, name).withColumn("parent", F.transform(f"{name}_part", lambda p: F.floor(p / F.lit(2))))
+            pairs = pairs.withColumnRenamed(f"{name}_part", "parent").join(parts, [group, f"{name}_cell", "parent"]).drop("parent")
+    return reduce(DataFrame.union, links).toDF(group, "a", "b")
+
+
+def numbered_cells(points: DataFrame, group: str, vec: str, dims: int, eps: float, members: list[str]) -> DataFrame:
+    """(group, cell, cluster): clusters of linked cells, numbered 0, 1, ... by their smallest member."""
+    links = linked_cells(points, group, vec, dims, eps)
+    found = components.connected_components(links.select(F.struct(group, F.col("a").alias("cell")).alias("a"),
+                                                         F.struct(group, F.col("b").alias("cell")).alias("b")))
+    first = points.groupBy(group, "cell").agg(F.min(F.struct(*members)).alias("first"))
+    cells = first.join(found.select("node.*", F.col("component.cell").alias("root")), [group, "cell"], "left").select(
+        group, "cell", F.coalesce("root", "cell").alias("root"), "first").checkpoint()
+    roots = cells.groupBy(group, "root").agg(F.min("first").alias("first")).select(
+        group, "root", *[F.col(f"first.{m}").alias(f"_k{i}") for i, m in enumerate(members)])
+    ordered = chunked_rank(roots, [group], [F.col(f"_k{i}") for i in range(len(members))], ["_k0"], "cluster")
+    return cells.join(ordered.select(group, "root", F.col("cluster").cast("int").alias("cluster")), [group, "root"]).select(
+        group, "cell", "cluster").checkpoint()
+
+
+def _celled(points: DataFrame, group: str, vec: str, dims: int, eps: float, members: list[str]) -> DataFrame:
+    """The points with their cells, stored once, as vectors computed anew may differ in the last digit."""
+    ensure_checkpoint_dir(points.sparkSession)
+    return points.select(group, vec, *members, cell_of(vec, eps / ceil(sqrt(dims))).alias("cell")).checkpoint()
 
 
 def single_link_clusters(points: DataFrame, group: str, vec: str, dims: int, eps: float,
@@ -84,12 +128,8 @@ def single_link_clusters(points: DataFrame, group: str, vec: str, dims: int, eps
 
     Returns (group, members..., cluster) with clusters numbered by first member.
     """
-    ensure_checkpoint_dir(points.sparkSession)
-    pts = distinct_points(points, group, vec, members).checkpoint(eager=True)
-    edges = neighbour_pairs(pts, group, vec, dims, eps).checkpoint(eager=True)
-    labels = connected_components(pts.select(group, "pid"), edges, group)
-    numbered = number_clusters(labels, group, members)
-    return label_members(points, pts, numbered.select(group, "pid", "cluster"), group, vec, members)
+    rows = _celled(points, group, vec, dims, eps, members)
+    return rows.join(numbered_cells(rows, group, vec, dims, eps, members), [group, "cell"]).select(group, *members, "cluster")
 
 
 def dbscan(points: DataFrame, group: str, vec: str, dims: int, eps: float, min_samples: int,
@@ -98,26 +138,29 @@ def dbscan(points: DataFrame, group: str, vec: str, dims: int, eps: float, min_s
     (counting themselves and duplicates); clusters are connected core points plus their
     non-core neighbours; other points are noise (-1). Clusters are numbered 0, 1, ... by
     their smallest core member; a border point joins the lowest-numbered adjacent cluster.
+
+    Only cells with fewer than ``min_samples`` points compare their points with others one by one.
     """
-    ensure_checkpoint_dir(points.sparkSession)
-    pts = distinct_points(points, group, vec, members).checkpoint(eager=True)
-    pairs = neighbour_pairs(pts, group, vec, dims, eps).checkpoint(eager=True)
-    weights = pts.select(group, F.col("pid").alias("b"), F.col("weight").alias("_wb"))
-    density = (pairs.join(weights, [group, "b"]).groupBy(group, F.col("a").alias("pid"))
-               .agg(F.sum("_wb").alias("_nbr")))
-    core = (pts.join(density, [group, "pid"], "left")
-            .withColumn("_count", F.col("weight") + F.coalesce("_nbr", F.lit(0)))
-            .filter(F.col("_count") >= min_samples).select(group, "pid")).checkpoint(eager=True)
-    core_a = core.withColumnRenamed("pid", "a")
-    core_b = core.withColumnRenamed("pid", "b")
-    core_edges = pairs.join(core_a, [group, "a"]).join(core_b, [group, "b"])
-    labels = connected_components(core, core_edges, group)
-    numbered = number_clusters(labels, group, members).select(group, "pid", "cluster")
-    border = (pairs.join(numbered.withColumnsRenamed({"pid": "b"}), [group, "b"])
-              .join(core_a, [group, "a"], "left_anti")
-              .groupBy(group, F.col("a").alias("pid")).agg(F.min("cluster").alias("cluster")))
-    assigned = numbered.unionByName(border)
-    return label_members(points, pts, assigned, group, vec, members, noise=-1)
+    per_eps = ceil(sqrt(dims))
+    rows = _celled(points, group, vec, dims, eps, members)
+    full = rows.groupBy(group, "cell").count().filter(F.col("count") >= min_samples).select(group, "cell")
+    sparse = rows.join(full, [group, "cell"], "left_anti")
+    weighted = rows.groupBy(group, "cell", vec).agg(F.count(F.lit(1)).alias("weight")).select(
+        group, F.col("cell").alias("b_cell"), F.col(vec).alias("b"), "weight").withColumn("near", block_of("b_cell", per_eps))
+    pairs = (around(sparse.select(group, F.struct(*members).alias("a_id"), F.col(vec).alias("a"), "cell"), "cell", per_eps, dims)
+             .join(weighted, [group, "near"]).filter(squared_distance("a", "b", dims) <= F.lit(eps * eps))
+             .select(group, "a_id", "b_cell", "b", "weight").checkpoint())
+    dense = pairs.groupBy(group, "a_id").agg(F.sum("weight").alias("n")).filter(F.col("n") >= min_samples).select(group, "a_id.*")
+    core = (rows.join(full, [group, "cell"], "left_semi").unionByName(sparse.join(dense, [group, *members], "left_semi"))
+            .select(*rows.columns).checkpoint())
+    numbers = numbered_cells(core, group, vec, dims, eps, members)
+    inner = core.join(numbers, [group, "cell"]).select(group, *members, "cluster")
+    reached = core.select(group, F.col("cell").alias("b_cell"), F.col(vec).alias("b")).distinct().join(
+        numbers.withColumnRenamed("cell", "b_cell"), [group, "b_cell"])
+    border = pairs.join(reached, [group, "b_cell", "b"]).groupBy(group, "a_id").agg(F.min("cluster").alias("near_cluster")).select(
+        group, "a_id.*", "near_cluster")
+    return (rows.select(group, *members).join(inner, [group, *members], "left").join(border, [group, *members], "left")
+            .select(group, *members, F.coalesce("cluster", "near_cluster", F.lit(-1)).cast("int").alias("cluster")))
 
 
 def standardize(df: DataFrame, group: str, vec: str, dims: int, out: str = "zvec") -> DataFrame:
@@ -129,4 +172,3 @@ def standardize(df: DataFrame, group: str, vec: str, dims: int, out: str = "zvec
          for i in range(dims)]
     return df.join(stats, group).withColumn(out, F.array(*z)).drop(
         *[f"_mu{i}" for i in range(dims)], *[f"_sd{i}" for i in range(dims)])
-

@@ -14,7 +14,7 @@ from drivelens.plans import sql_fragments as F_
 from drivelens.operators.ordering import LINE_CHUNK, chunked_rank
 from drivelens.operators.quality import (bad_cell_total, bad_columns, missing_cell_count, prefix_max_before,
                                          suffix_min_after)
-from drivelens.sources.sinks import write_parquet
+from drivelens.sources.sinks import published
 from drivelens.sources.tables import Tables
 
 
@@ -25,8 +25,8 @@ def _body_lines(samples: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.filter(F.col(POSITION) >= SKIPPED_START_LINES)
 
 
-def recording_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per recording: lines, repeats, missing and unparseable cells, absent columns, time reversals."""
+def recording_quality_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Stored report per recording: lines, repeats, missing and unparseable cells, absent columns, time reversals."""
     t = Tables(spark, tables_dir)
     body = _body_lines(t.samples, S.ALL_CHANNEL_COLUMNS).withColumn("_ts", parse_number(S.TIME))
     reversals = prefix_max_before(body, "_ts", "_prior_max")
@@ -41,36 +41,25 @@ def recording_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = header_names()
     absent = sum((F.when(F.array_contains(names, c), 0).otherwise(1) for c in S.ALL_CHANNEL_COLUMNS), F.lit(0))
     manifest = t.recordings.select(S.RECORDING, absent.cast("int").alias("n_absent_columns"))
-    return (manifest.join(content, S.RECORDING, "left").join(deliveries, S.RECORDING, "left")
-            .select(S.RECORDING,
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ["n_lines", "n_repeated", "n_missing", "n_bad"]],
-                    "n_absent_columns",
-                    F.coalesce("n_time_reversals", F.lit(0)).cast("long").alias("n_time_reversals")))
+    report = (manifest.join(content, S.RECORDING, "left").join(deliveries, S.RECORDING, "left")
+              .select(S.RECORDING,
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                        for c in ["n_lines", "n_repeated", "n_missing", "n_bad"]],
+                      "n_absent_columns",
+                      F.coalesce("n_time_reversals", F.lit(0)).cast("long").alias("n_time_reversals")))
+    return published(report, "quality-report", path)
 
 
-def write_quality_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    write_parquet(recording_quality_report(spark, tables_dir), out_path)
+def split_bad_lines(samples: DataFrame, path: str | None = None) -> DataFrame:
+    """Body lines with their cells and ``bad_columns``, stored apart by ``quarantined``: whether a cell is unparseable."""
+    body = bad_columns(_body_lines(samples, S.ALL_CHANNEL_COLUMNS)).select(S.RECORDING, S.LINE, *S.ALL_CHANNEL_COLUMNS, "bad_columns")
+    return published(body.withColumn("quarantined", F.size("bad_columns") > 0), "checked-lines", path, partition_by=["quarantined"])
 
 
-def quarantine_split(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, clean): body lines with and without unparseable cells."""
-    body = bad_columns(_body_lines(samples, S.ALL_CHANNEL_COLUMNS))
-    quarantined = body.filter(F.size("bad_columns") > 0).select(S.RECORDING, S.LINE, "bad_columns")
-    clean = body.filter(F.size("bad_columns") == 0).select(S.RECORDING, S.LINE, *S.ALL_CHANNEL_COLUMNS)
-    return quarantined, clean
-
-
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines holding unparseable cells, naming the offending columns."""
-    return quarantine_split(Tables(spark, tables_dir).samples)[0]
-
-
-def write_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str, clean_path: str) -> None:
-    """Write quarantined lines to one table and pass all other lines on to another."""
-    quarantined, clean = quarantine_split(Tables(spark, tables_dir).samples)
-    write_parquet(quarantined, quarantine_path)
-    write_parquet(clean, clean_path, partition_by=[S.RECORDING])
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Lines holding unparseable cells, naming the offending columns; all others are stored beside them."""
+    checked = split_bad_lines(Tables(spark, tables_dir).samples, path)
+    return checked.filter("quarantined").select(S.RECORDING, S.LINE, "bad_columns")
 
 
 def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from drivelens import schema as S
 from drivelens.operators.cleaning import prepare_recordings, zero_fill_and_merge_wheels
 from drivelens.operators.windows import (assign_windows, long_window_features, stat_aggregates,
                                          wide_window_features, window_memberships, time_rank)
-from drivelens.sources.sinks import write_csv
+from drivelens.sources.sinks import published
 from drivelens.plans import sql_fragments as F_
 from drivelens.sources.tables import Tables
 
@@ -43,28 +43,18 @@ def time_window_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windowed_samples(t.samples, t.recordings).select(S.RECORDING, S.LINE, "rank", "window_id")
 
 
-def export_joint_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joint sample table of the labelled recordings."""
+def export_joint_samples(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Joint sample table of the labelled recordings, written as CSV with a header and no index column."""
     t = Tables(spark, tables_dir)
-    return joint_samples(t.samples, t.recordings).select(*JOINT_SAMPLE_COLUMNS)
+    return published(joint_samples(t.samples, t.recordings).select(*JOINT_SAMPLE_COLUMNS), "joint-samples", path, "csv")
 
 
-def write_joint_samples(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Write the joint sample table as CSV with a header and no index column."""
-    write_csv(export_joint_samples(spark, tables_dir), out_path)
-
-
-def export_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training table: per labelled recording and window, four statistics per joint channel."""
+def export_window_features(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Training table as CSV: per labelled recording and window, four statistics per joint channel."""
     t = Tables(spark, tables_dir)
     wide = window_feature_table(t.samples, t.recordings, labelled_only=True)
     feature_cols = [f"{c}_{s}" for c in S.JOINT_CHANNELS for s in S.STATS]
-    return wide.select(S.RECORDING, "window_id", "driver_id", *feature_cols)
-
-
-def write_window_features(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Write the training table as CSV with a header and no index column."""
-    write_csv(export_window_features(spark, tables_dir), out_path)
+    return published(wide.select(S.RECORDING, "window_id", "driver_id", *feature_cols), "window-features", path, "csv")
 
 
 def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:

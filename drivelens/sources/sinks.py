@@ -1,18 +1,25 @@
-"""Writers for job outputs: CSV tables with a header and no row-index column, Parquet tables."""
+"""Outputs of jobs: written to a folder of their own, then read back as the job's result."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from drivelens.session import scratch_path
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV part files with a header line; no index column is added."""
-    df.write.mode(mode).option("header", True).csv(path)
 
+def published(df: DataFrame, name: str, path: str | None = None, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder and return the table that is now there.
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, optionally partitioned into folders by ``partition_by``."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    The folder is ``path``, which must not exist yet, or one named after ``name`` under
+    ``spark.checkpoint.dir``. CSV files have a header and no index column. Rows that share
+    their ``partition_by`` values are brought together first, a very large group into
+    several files, so that folders don't fill with small ones.
+    """
+    path = path or scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    options = {"header": True, "escape": '"'} if file_format == "csv" else {}
+    rows.write.partitionBy(*partition_by).format(file_format).options(**options).save(path)
+    return df.sparkSession.read.schema(df.schema).format(file_format).options(**options).load(path).select(df.columns)

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from drivelens.operators.clustering import dbscan, single_link_clusters
+from drivelens.operators import clustering
+from drivelens.operators.clustering import dbscan, single_link_clusters, standardize
 
 POINTS = [0.0, 0.4, 0.8, 5.0, 5.4, 9.0]
 
@@ -65,3 +67,33 @@ def test_dbscan_equals_brute_force(spark, seed):
     values = [round(rng.uniform(0, 6), 1) for _ in range(30)]
     out = dbscan(_points(spark, values), "grp", "vec", 1, 0.5, 3, ["pid_key"])
     assert _labels(out) == _brute_dbscan(values, 0.5, 3)
+
+
+def _pairwise_clusters(points, eps):
+    """Clusters of chained neighbours, numbered by first member."""
+    near = ((points[:, None] - points[None]) ** 2).sum(axis=2) <= eps * eps
+    label = np.arange(len(points))
+    while (better := np.where(near, label, len(points)).min(axis=1)).tolist() != label.tolist():
+        label = better
+    return np.unique(label, return_inverse=True)[1].tolist()
+
+
+@pytest.mark.parametrize("listed", [1024, 2])
+def test_dense_cells_in_four_dimensions_equal_brute_force(spark, monkeypatch, listed):
+    """With few listed pairs, boxes are halved again and again."""
+    monkeypatch.setattr(clustering, "LISTED_PAIRS", listed)
+    random_points = np.random.default_rng(3)
+    spots = random_points.uniform(-4, 4, size=(14, 4))
+    points = np.vstack([spots.repeat(12, axis=0) + random_points.normal(size=(168, 4)) * 0.25, spots[:2].repeat(5, axis=0)])
+    table = spark.createDataFrame([("g", i, p.tolist()) for i, p in enumerate(points)], "grp string, pid_key long, vec array<double>")
+    found = _labels(single_link_clusters(table, "grp", "vec", 4, 0.7, ["pid_key"]))
+    expected = _pairwise_clusters(points, 0.7)
+    assert found == expected and len(set(expected)) > 5
+
+
+def test_standardized_vectors_have_mean_0_and_deviation_1(spark):
+    # Worked out by hand: 1, 3, 5 have the mean 3 and the population deviation sqrt(8 / 3); a constant gives 0.
+    rows = spark.createDataFrame([("a", [1.0, 7.0]), ("a", [3.0, 7.0]), ("a", [5.0, 7.0]), ("b", [2.0, 1.0])], "channel string, vec array<double>")
+    got = sorted((r.channel, round(r.zvec[0], 12), r.zvec[1]) for r in standardize(rows, "channel", "vec", 2).collect())
+    edge = round(2 / (8 / 3) ** 0.5, 12)
+    assert got == [("a", -edge, 0.0), ("a", 0.0, 0.0), ("a", edge, 0.0), ("b", 0.0, 0.0)]
