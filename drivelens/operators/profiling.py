@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens import schema as S
 from drivelens.operators.ordering import q
+from drivelens.session import ensure_checkpoint_dir
+
+#: A sketch's rank error is the number of values over this.
+SKETCH_ACCURACY = 1000
 
 
 def long_values(df: DataFrame, channels: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -19,25 +25,63 @@ def long_values(df: DataFrame, channels: list[str], keys: list[str] | None = Non
         F.col("value").isNotNull())
 
 
-def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str],
-                 approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Quartiles, fences (Q1 - 1.5 IQR, Q3 + 1.5 IQR) and outside counts per recording and channel.
+def ranked_values(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """(recording_id, channel, value, before, upto): how many values sort before each bracketed value, and up to it.
 
-    Exact quartiles use linear interpolation between order statistics (``percentile``),
-    which keeps a group's values in memory; ``approximate`` uses a mergeable sketch with
-    rank error at most n / ``accuracy`` instead. A second pass counts values outside the
-    fences. Every (recording, channel) pair gets a row; one without values has n_values 0.
+    ``brackets`` gives each group the ranges (low1, high1) and (low3, high3) of values that
+    matter. All others are only counted, so that no task sorts a whole channel.
     """
+    value = F.col("value")
+    slot = (F.when(value < F.col("low1"), 0).when(value <= F.col("high1"), 1).when(value < F.col("low3"), 2)
+            .when(value <= F.col("high3"), 3).otherwise(4))
+    counted = (values.join(brackets, [S.RECORDING, "channel"]).withColumn("slot", slot)
+               .withColumn("value", F.when(F.col("slot").isin(1, 3), value))
+               .groupBy(S.RECORDING, "channel", "slot", "value").agg(F.count(F.lit(1)).alias("rows")))
+    order = Window.partitionBy(S.RECORDING, "channel").orderBy("slot", "value").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.withColumn("upto", F.sum("rows").over(order)).withColumn("before", F.col("upto") - F.col("rows"))
+
+
+def quartiles(values: DataFrame, approximate: bool = False) -> DataFrame:
+    """(recording_id, channel, n_values, q1, q3) of every group of ``values``.
+
+    A mergeable sketch first brackets each quartile's rank. Exact quartiles then come from
+    the counts of the values in the brackets, by linear interpolation between neighbours.
+    ``approximate`` ones are values of the channel: the sketch's own in large groups, with a
+    rank error of 0.1 per cent, and the one of the nearest rank in small ones.
+    """
+    keys, slack = [S.RECORDING, "channel"], 2 / SKETCH_ACCURACY
+    points = [p + d for p in (0.25, 0.75) for d in (-slack, 0, slack)]
+    sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"), F.percentile_approx("value", points, SKETCH_ACCURACY).alias("at"))
+    small = F.col("n_values") <= 10 * SKETCH_ACCURACY  # here the bracket might miss its rank by one, so all values count
+    ends = {"low1": (0, "-inf"), "high1": (2, "inf"), "low3": (3, "-inf"), "high3": (5, "inf")}
+    brackets = (sketch.filter(small) if approximate else sketch).select(
+        *keys, "n_values", *[F.when(small, F.lit(float(end))).otherwise(F.col("at")[i]).alias(name) for name, (i, end) in ends.items()])
+    ranked = ranked_values(values, brackets.drop("n_values")).join(brackets.select(*keys, "n_values"), keys)
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("upto")), F.col("value")))
+
+    found = []
+    for name, p in (("q1", 0.25), ("q3", 0.75)):
+        rank = p * (F.col("n_values") - 1)
+        found += [at_rank(F.round(rank) if approximate else F.floor(rank)).alias(name), at_rank(F.ceil(rank)).alias(f"{name}_next")]
+    picked = ranked.groupBy(*keys, "n_values").agg(*found)
     if approximate:
-        quart = F.percentile_approx("value", [0.25, 0.75], accuracy)
-    else:
-        quart = F.percentile("value", [0.25, 0.75])
-    stats = values.groupBy(S.RECORDING, "channel").agg(F.count(F.lit(1)).alias("n_values"), quart.alias("_q"))
-    fences = stats.select(
-        S.RECORDING, "channel", "n_values", F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("q3")).withColumns({
-            "lower": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-            "upper": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
+        large = sketch.filter(~small).select(*keys, "n_values", F.col("at")[1].alias("q1"), F.col("at")[4].alias("q3"))
+        return picked.select(*keys, "n_values", "q1", "q3").unionByName(large)
+    part = {p: p * (F.col("n_values") - 1) % 1 for p in (0.25, 0.75)}
+    return picked.select(*keys, "n_values", *[(F.col(q) * (1 - part[p]) + F.col(f"{q}_next") * part[p]).alias(q) for q, p in (("q1", 0.25), ("q3", 0.75))])
+
+
+def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str], approximate: bool = False) -> DataFrame:
+    """Quartiles, fences (Q1 - 1.5 IQR, Q3 + 1.5 IQR) and outside counts per recording and channel.
+
+    See :func:`quartiles`. A last pass counts values outside the fences. Every (recording,
+    channel) pair gets a row; one without values has n_values 0.
+    """
+    fences = quartiles(values, approximate).withColumns({
+        "lower": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
+        "upper": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     outside = (values.join(fences.select(S.RECORDING, "channel", "lower", "upper"), [S.RECORDING, "channel"])
                .filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                .groupBy(S.RECORDING, "channel").agg(F.count(F.lit(1)).alias("n_outside")))
@@ -50,28 +94,57 @@ def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str
                     .cast("long").alias("n_outside")))
 
 
+def pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
+    """Moments of every pair of columns a < b over the rows where both have a value (not NaN)."""
+    known = ~np.isnan(values)
+    shift = np.nanmean(np.where(known.any(axis=0), values, 0.0), axis=0)  # near the values, so that squares keep their digits
+    centred, both = np.where(known, values - shift, 0.0), known.astype(float)
+    n, sums, squares = both.T @ both, centred.T @ both, (centred ** 2).T @ both
+    a, b = np.triu_indices(values.shape[1], 1)
+    rows = np.maximum(n, 1)
+    means = sums / rows
+    spread = np.maximum(squares - sums * means, 0.0)
+    for i in range(values.shape[1]):  # rounding must not give a constant column a spread
+        some = values[known[:, i]]
+        if len(some):
+            spread[np.fmin.reduce(some, axis=0) == np.fmax.reduce(some, axis=0), i] = 0.0
+    return {"a": a, "b": b, "n": n[a, b].astype(np.int64), "mean_a": (means + shift[:, None])[a, b], "mean_b": (means + shift[:, None])[b, a],
+            "saa": spread[a, b], "sbb": spread[b, a], "sab": (centred.T @ centred - sums * means.T)[a, b]}
+
+
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of (recording_id, channels...) to one row per recording and channel pair."""
+    for batch in batches:
+        recordings = batch.column(0).to_numpy()
+        values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[1:]])
+        for recording in np.unique(recordings):
+            moments = pair_moments(values[recordings == recording])
+            yield pa.record_batch({S.RECORDING: np.full(len(moments["a"]), recording), **moments})
+
+
 def pairwise_correlations(df: DataFrame, channels: list[str]) -> DataFrame:
     """Pearson r of every unordered channel pair (a < b by byte order) per recording.
 
-    Each line is expanded to one (pair, x, y) row per channel pair with both values
-    present, and a narrow aggregate per (recording, pair) reduces them. Central-moment
-    aggregates (regr_sxx, regr_syy, regr_sxy) keep the sums numerically stable and merge
-    across partial aggregates, so a long recording is reduced map-side before the
-    shuffle. r is null with fewer than two rows or when either channel is constant there;
-    every pair gets a row.
+    Each Arrow batch of lines is reduced to counts, means and centred products per recording
+    and pair, and those are merged, about their common means. r is null with fewer than two
+    rows or when either channel is constant there; every pair gets a row.
     """
     ordered = sorted(channels, key=lambda c: c.encode())
-    pairs = list(combinations(ordered, 2))
-    entries = ", ".join(
-        f"named_struct('channel_a', '{a}', 'channel_b', '{b}', 'x', {q(a)}, 'y', {q(b)})" for a, b in pairs)
-    expanded = df.selectExpr(q(S.RECORDING), f"inline(array({entries}))")
-    stats = expanded.groupBy(S.RECORDING, "channel_a", "channel_b").agg(
-        F.expr("regr_count(y, x) AS n_pairs"), F.expr("regr_sxx(y, x) AS sxx"),
-        F.expr("regr_syy(y, x) AS syy"), F.expr("regr_sxy(y, x) AS sxy"))
-    r = F.expr("CASE WHEN n_pairs >= 2 AND sxx > 0 AND syy > 0 "
-               "THEN greatest(-1.0D, least(1.0D, sxy / sqrt(sxx * syy))) END")
-    return stats.select(S.RECORDING, "channel_a", "channel_b", F.col("n_pairs").cast("long").alias("n_pairs"),
-                        r.alias("r"))
+    keys = [S.RECORDING, "a", "b"]
+    parts = df.select(S.RECORDING, *ordered).mapInArrow(
+        _batch_moments, f"{S.RECORDING} bigint, a bigint, b bigint, n bigint, mean_a double, mean_b double, saa double, sbb double, sab double")
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = parts.checkpoint()
+    means = parts.groupBy(*keys).agg(F.sum("n").alias("n_pairs"), *[
+        (F.sum(F.col("n") * F.col(f"mean_{x}")) / F.greatest(F.sum("n"), F.lit(1))).alias(f"all_{x}") for x in "ab"],
+        *[(F.min(F.when(F.col("n") > 0, F.col(f"mean_{x}"))) == F.max(F.when(F.col("n") > 0, F.col(f"mean_{x}")))).alias(f"same_{x}") for x in "ab"])
+    off = {x: F.when(F.col(f"same_{x}"), 0.0).otherwise(F.col(f"mean_{x}") - F.col(f"all_{x}")) for x in "ab"}
+    stats = parts.join(means, keys).groupBy(*keys, "n_pairs").agg(*[
+        F.sum(F.col(f"s{x}{y}") + F.col("n") * off[x] * off[y]).alias(f"s{x}{y}") for x, y in ("aa", "bb", "ab")])
+    r = F.expr("CASE WHEN n_pairs >= 2 AND saa > 0 AND sbb > 0 THEN greatest(-1.0D, least(1.0D, sab / sqrt(saa * sbb))) END")
+    names = F.array(*map(F.lit, ordered))
+    return stats.select(S.RECORDING, F.get(names, F.col("a").cast("int")).alias("channel_a"), F.get(names, F.col("b").cast("int")).alias("channel_b"),
+                        "n_pairs", r.alias("r"))
 
 
 def perfect_pairs(correlations: DataFrame, tolerance: float = 1e-12) -> DataFrame:
