@@ -190,18 +190,18 @@ def streaming_recording_progress(spark: SparkSession, tables_dir: str) -> DataFr
 
 def streaming_dtw_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer identification requests as they arrive, one answer per request."""
-    from drivelens.plans.similarity import nearest_by_request, request_distances
+    from drivelens.plans.similarity import stored_sequences, verdicts
 
     run_dir = new_run_dir(spark, "dtw-requests")
     answers_path = os.path.join(run_dir, "answers")
-    stream = table_stream(spark, tables_dir, "id_requests")
+    stream, sequences = table_stream(spark, tables_dir, "id_requests"), stored_sequences(spark, tables_dir)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         requests = df.dropDuplicates(["request_id"])
         done = stored(df.sparkSession, answers_path, df.select("request_id").schema)
         requests = requests.join(done, "request_id", "left_anti").checkpoint(eager=True)
         if requests.limit(1).count() > 0:
-            answers = nearest_by_request(request_distances(spark, tables_dir, requests), requests)
+            answers = verdicts(spark, tables_dir, requests, sequences)
             answers.checkpoint(eager=True).write.mode("append").parquet(answers_path)
 
     run_to_completion(stream.writeStream.foreachBatch(batch), os.path.join(run_dir, "checkpoint"))

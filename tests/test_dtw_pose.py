@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from drivelens.operators import pose as P
-from drivelens.operators.dtw import dtw, pair_distances
+from drivelens.operators.dtw import dtw, least_distance, nearest_references, pair_distances
 
 
 def loop_dtw(a, b):
@@ -65,3 +65,33 @@ def test_unit_amplification_returns_the_pose(spark):
         assert [r.fx, r.fy, r.fz, r.fw] == pytest.approx(list(u), abs=1e-9)
         expected_angle = 2 * math.acos(min(1.0, abs(float(np.dot(q / np.linalg.norm(q), q0)))))
         assert r.angle == pytest.approx(expected_angle, abs=1e-7)
+
+
+def test_bound_never_exceeds_the_distance():
+    rng = np.random.default_rng(3)
+    for n, m in [(1, 1), (2, 9), (8, 5)]:
+        a, b = rng.normal(size=(n, 8)), rng.normal(size=(m, 8)) + 1
+        assert 0 < least_distance(a, b.min(axis=0), b.max(axis=0)) <= dtw(a, b)
+
+
+def test_nearest_references_equal_a_full_ranking_with_fewer_warpings(spark, monkeypatch):
+    """Made-up sequences around different levels: far ones needn't be warped."""
+    from drivelens.operators import dtw as module
+
+    rng = np.random.default_rng(9)
+    seqs = {i: rng.normal(size=(rng.integers(1, 6), 8)) + i % 10 for i in range(40)} | {40: np.zeros((0, 8)), 41: None}
+    seqs[12] = seqs[2]
+    sequences = spark.createDataFrame([(k, None if s is None else s.tolist()) for k, s in seqs.items()], "recording_id long, seq array<array<double>>")
+    rows = [(r, probe, ref, 100 + ref % 7) for r, probe in ((1, 0), (2, 5), (3, 0), (4, 40)) for ref in seqs if ref != probe and (r != 3 or ref > 30)]
+    pairs = spark.createDataFrame(rows, "request_id long, probe_recording_id long, reference_recording_id long, driver_id long")
+    asked = []
+    monkeypatch.setattr(module, "pair_distances", lambda p, s: asked.append(p.count()) or pair_distances(p, s))
+    got = {}
+    for r in nearest_references(pairs, sequences, 3).orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append((r.driver_id, r.reference_recording_id, round(r.distance, 9)))
+    expected = {}
+    for request, probe, ref, driver in rows:
+        if seqs[ref] is not None and len(seqs[ref]) and len(seqs[probe]):
+            expected.setdefault(request, []).append((round(dtw(seqs[probe], seqs[ref]), 9), driver, ref))
+    assert got == {q: [(d, ref, far) for far, d, ref in sorted(found)[:3]] for q, found in expected.items()}
+    assert sum(asked) < 0.5 * len(rows)
