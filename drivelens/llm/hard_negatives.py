@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def _best(anchors: pa.Table, rows: pa.Table, scale: int, count: int, low: int |
     if len(anchors) and len(rows):
         numbers, ids = integers(rows["vector"], scale), rows["id"]
         place = np.empty(len(ids), np.int64)
-        place[pa.compute.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+        place[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
         labels = pa.concat_arrays([*anchors["label"].chunks, *rows["label"].chunks]).dictionary_encode().indices.to_numpy()
         own, labels = labels[:len(anchors)], labels[len(anchors):]
         coded, exact = encode(numbers), numbers.astype(np.int64)
