@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelens import schema as S
+from drivelens.operators.filling import fill_gaps
 from drivelens.operators.lines import distinct_lines, parse_numeric
-from drivelens.operators.ordering import (LINE_CHUNK, LINES_PER_CHUNK, chunked_rank,
-                                          fill_by_position, q, reuse)
+from drivelens.operators.ordering import LINE_CHUNK, LINES_PER_CHUNK, q
 
-POSITION = "_position"
 SKIPPED_START_LINES = 2
 
 
-def positioned_lines(samples: DataFrame, columns: list[str] | None = None,
-                     skip: int = SKIPPED_START_LINES, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Distinct parsed lines of each recording without its ``skip`` lowest line numbers.
+def without_start_lines(samples: DataFrame, skip: int = SKIPPED_START_LINES) -> DataFrame:
+    """Delivered lines above the ``skip`` lowest line numbers of their recording.
 
-    Adds ``_position``, the line's rank by line_no within the recording (0-based, counted
-    before skipping), which drives positional gap filling.
+    The numbers are found from the two key columns alone.
     """
-    columns = S.NUMERIC_COLUMNS if columns is None else columns
-    lines = parse_numeric(distinct_lines(samples, columns, lines_per_chunk), columns)
-    ranked = chunked_rank(lines, [S.RECORDING], [F.col(S.LINE)], [LINE_CHUNK], POSITION)
-    return ranked.filter(F.col(POSITION) >= skip)
+    keys = samples.select(S.RECORDING, S.LINE)
+    for number in range(skip):
+        lowest = keys.groupBy(S.RECORDING).agg(F.min(S.LINE).alias("_lowest"))
+        rest = keys if number < skip - 1 else samples
+        keys = rest.join(lowest, S.RECORDING).filter(F.col(S.LINE) > F.col("_lowest")).select(rest.columns)
+    return keys if skip else samples
 
 
-def interpolate_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Linear gap filling of ``columns`` by line position within each recording."""
-    return fill_by_position(lines, columns, [S.RECORDING], POSITION, [LINE_CHUNK])
+def body_lines(samples: DataFrame, columns: list[str] | None = None, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Distinct parsed lines of each recording without its start lines."""
+    columns = S.NUMERIC_COLUMNS if columns is None else columns
+    return parse_numeric(distinct_lines(without_start_lines(samples), columns, lines_per_chunk), columns)
 
 
 def channel_status(filled: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -80,8 +80,7 @@ def prepare_recordings(samples: DataFrame, recordings: DataFrame,
     recording set to null there. Keeps the line chunk key for later line-ordered steps.
     """
     columns = S.NUMERIC_COLUMNS
-    filled = reuse(interpolate_lines(positioned_lines(samples, columns, lines_per_chunk=lines_per_chunk),
-                                     columns))
+    filled = fill_gaps(body_lines(samples, columns, lines_per_chunk), columns)
     status = channel_status(filled, columns)
     kept = filled.join(status.select(S.RECORDING, *[f"_kept_{i}" for i in range(len(columns))]), S.RECORDING)
     blanked = kept.withColumns({c: F.expr(f"CASE WHEN _kept_{i} THEN {q(c)} END") for i, c in enumerate(columns)})

@@ -1,24 +1,24 @@
-"""Ordered ranks and position-based fills that stay balanced when one recording is huge.
+"""Ordered ranks that stay balanced when one recording is huge.
 
 A window partitioned by recording alone sends a whole recording to one task; one free-drive
 recording can hold a large share of all rows. Instead, rows are cut into *chunks* -- a
 chunk key that is monotone in the sort order (a range of line numbers, or a range of
 timestamps) -- and every row-level window runs per (recording, chunk). What crosses chunk
-boundaries is carried by small per-chunk summaries: row counts for ranks, and the
-last/first known value for gap filling. Summaries have one row per chunk, so they stay
-small, and Spark's adaptive execution broadcasts them when their measured size allows.
+boundaries is carried by small per-chunk summaries: row counts for ranks, and for gap
+filling (see :mod:`drivelens.operators.filling`) the first and last known values. Summaries
+have one row per chunk, so they stay small, and Spark's adaptive execution broadcasts them
+when their measured size allows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default chunk sizes: about a million lines, or ten minutes of recorded time.
-LINES_PER_CHUNK = 1 << 20
+# Default chunk sizes: as many lines as one task can hold at once, or ten minutes of recorded time.
+LINES_PER_CHUNK = 1 << 17
 SECONDS_PER_CHUNK = 600.0
 
 LINE_CHUNK = "_line_chunk"
@@ -47,16 +47,6 @@ def with_time_chunk(df: DataFrame, time_col: str = "timestamp", line_col: str =
 TIME_CHUNK_COLS = [TIME_NULL, TIME_CHUNK]
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Persist a DataFrame that a plan reads twice (a row-level pass and a summary pass).
-
-    Memory first, spilling to disk; a lost block is recomputed from lineage.
-    """
-    if df.storageLevel == StorageLevel.NONE:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
-
-
 def chunked_rank(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
                  chunk_cols: Sequence[str], rank_col: str = "rank") -> DataFrame:
     """0-based position of each row within ``partition_cols`` in ``order_cols`` order.
@@ -64,11 +54,11 @@ def chunked_rank(df: DataFrame, partition_cols: Sequence[str], order_cols: Seque
     ``chunk_cols`` must be non-null and consistent with the order: every row of an
     earlier chunk (by ascending chunk columns) sorts before every row of a later one.
     The row-level window runs per (partition, chunk); a per-chunk count table turns the
-    local numbers into global ones.
+    local numbers into global ones. ``df`` is read twice, for the counts by its key
+    columns only.
     """
     partition_cols = list(partition_cols)
     keys = partition_cols + list(chunk_cols)
-    df = reuse(df)
     local = Window.partitionBy(*keys).orderBy(*order_cols)
     ranked = df.withColumn("_local_rank", F.row_number().over(local) - 1)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
@@ -83,88 +73,3 @@ def chunked_rank(df: DataFrame, partition_cols: Sequence[str], order_cols: Seque
 def q(name: str) -> str:
     """Backtick-quoted identifier for SQL expression strings."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def _over(partition_cols: Sequence[str], order: str, frame: str) -> str:
-    part = ", ".join(q(c) for c in partition_cols)
-    clause = f"PARTITION BY {part} " if part else ""
-    return f"OVER ({clause}ORDER BY {order} {frame})"
-
-
-_RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def fill_by_position(df: DataFrame, value_cols: Sequence[str], partition_cols: Sequence[str],
-                     position_col: str, chunk_cols: Sequence[str]) -> DataFrame:
-    """Linear gap filling of ``value_cols`` by position within ``partition_cols``.
-
-    A gap between two known values gets the straight-line value by position; a trailing
-    gap repeats the last known value; a leading gap stays null; known values are kept.
-    Running frames in both directions find the nearest known value (and its position)
-    before and after each row in one pass each -- never an unbounded-following frame,
-    which Spark evaluates in quadratic time. Per-chunk summaries carry the nearest known
-    values across chunk boundaries. Expressions are built as SQL text so that a wide
-    channel list costs one round trip, not thousands.
-    """
-    partition_cols = list(partition_cols)
-    chunk_cols = list(chunk_cols)
-    keys = partition_cols + chunk_cols
-    value_cols = list(value_cols)
-    n = len(value_cols)
-    df = reuse(df)
-    p = q(position_col)
-    upto = _over(keys, f"{p} ASC", _RUNNING)
-    downto = _over(keys, f"{p} DESC", _RUNNING)
-
-    def known(c):
-        return f"CASE WHEN {q(c)} IS NOT NULL THEN {p} END"
-
-    local = df.selectExpr(
-        "*",
-        *[f"max({known(c)}) {upto} AS _pp_{i}" for i, c in enumerate(value_cols)],
-        *[f"last({q(c)}, true) {upto} AS _pv_{i}" for i, c in enumerate(value_cols)],
-    ).selectExpr(
-        "*",
-        *[f"min({known(c)}) {downto} AS _np_{i}" for i, c in enumerate(value_cols)],
-        *[f"last({q(c)}, true) {downto} AS _nv_{i}" for i, c in enumerate(value_cols)],
-    )
-
-    summary = df.groupBy(*keys).agg(
-        *[F.expr(f"max({known(c)}) AS _lp_{i}") for i, c in enumerate(value_cols)],
-        *[F.expr(f"max_by({q(c)}, {known(c)}) AS _lv_{i}") for i, c in enumerate(value_cols)],
-        *[F.expr(f"min({known(c)}) AS _fp_{i}") for i, c in enumerate(value_cols)],
-        *[F.expr(f"min_by({q(c)}, {known(c)}) AS _fv_{i}") for i, c in enumerate(value_cols)],
-    )
-    chunk_asc = ", ".join(f"{q(c)} ASC" for c in chunk_cols)
-    chunk_desc = ", ".join(f"{q(c)} DESC" for c in chunk_cols)
-    before = _over(partition_cols, chunk_asc, _BEFORE)
-    after = _over(partition_cols, chunk_desc, _BEFORE)
-    carried = summary.selectExpr(
-        *[q(k) for k in keys],
-        *[f"max(_lp_{i}) {before} AS _cpp_{i}" for i in range(n)],
-        *[f"last(_lv_{i}, true) {before} AS _cpv_{i}" for i in range(n)],
-        *[f"min(_fp_{i}) {after} AS _cnp_{i}" for i in range(n)],
-        *[f"last(_fv_{i}, true) {after} AS _cnv_{i}" for i in range(n)],
-    )
-
-    joined = local.join(carried, keys)
-    filled = []
-    for i, c in enumerate(value_cols):
-        prev_p = f"coalesce(_pp_{i}, _cpp_{i})"
-        prev_v = f"(CASE WHEN _pp_{i} IS NOT NULL THEN _pv_{i} ELSE _cpv_{i} END)"
-        next_p = f"coalesce(_np_{i}, _cnp_{i})"
-        next_v = f"(CASE WHEN _np_{i} IS NOT NULL THEN _nv_{i} ELSE _cnv_{i} END)"
-        filled.append(
-            f"CASE WHEN {q(c)} IS NOT NULL THEN {q(c)} "
-            f"WHEN {prev_p} IS NOT NULL AND {next_p} IS NOT NULL "
-            f"THEN ({next_v} - {prev_v}) / ({next_p} - {prev_p}) * ({p} - {prev_p}) + {prev_v} "
-            f"WHEN {prev_p} IS NOT NULL THEN {prev_v} END AS {q(c)}")
-    others = [q(c) for c in joined.columns
-              if c not in value_cols and not c.startswith(("_pp_", "_pv_", "_np_", "_nv_", "_cpp_", "_cpv_",
-                                                           "_cnp_", "_cnv_"))]
-    order = {c: i for i, c in enumerate(df.columns)}
-    exprs = others + filled
-    names = [c for c in joined.columns if c in order]
-    result = joined.selectExpr(*exprs)
-    return result.select(*sorted(names, key=order.get))

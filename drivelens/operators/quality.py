@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelens import schema as S
 from drivelens.functions.parsing import is_bad_number_sql, unpack_vector
-from drivelens.operators.ordering import LINE_CHUNK, q, reuse
+from drivelens.operators.ordering import LINE_CHUNK, q
 
 PACKED_SIZES = {S.POSITION: 3, S.QUATERNION: 4}
 
@@ -32,7 +32,6 @@ def prefix_max_before(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
     Runs per (recording, line chunk) with a per-chunk maximum carried forward, so a long
     recording is never one task.
     """
-    df = reuse(df)
     keys = [S.RECORDING, LINE_CHUNK]
     earlier_rows = Window.partitionBy(*keys).orderBy(S.LINE).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local_max", F.max(value_col).over(earlier_rows))
@@ -46,7 +45,6 @@ def prefix_max_before(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
 
 def suffix_min_after(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
     """Smallest ``value_col`` over the recording's lines with a larger line_no (chunked)."""
-    df = reuse(df)
     keys = [S.RECORDING, LINE_CHUNK]
     later_rows = Window.partitionBy(*keys).orderBy(F.col(S.LINE).desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local_min", F.min(value_col).over(later_rows))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from drivelens import schema as S
 from drivelens.functions.parsing import parse_number
 from drivelens.operators.audit import header_names
-from drivelens.operators.cleaning import SKIPPED_START_LINES, POSITION
+from drivelens.operators.cleaning import without_start_lines
 from drivelens.operators.lines import distinct_lines
 from drivelens.plans import sql_fragments as F_
-from drivelens.operators.ordering import LINE_CHUNK, chunked_rank
 from drivelens.operators.quality import (bad_cell_total, bad_columns, missing_cell_count, prefix_max_before,
                                          suffix_min_after)
 from drivelens.sources.sinks import published
@@ -20,9 +19,7 @@ from drivelens.sources.tables import Tables
 
 def _body_lines(samples: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct lines of each recording without its two lowest line numbers (raw text)."""
-    lines = distinct_lines(samples, columns)
-    ranked = chunked_rank(lines, [S.RECORDING], [F.col(S.LINE)], [LINE_CHUNK], POSITION)
-    return ranked.filter(F.col(POSITION) >= SKIPPED_START_LINES)
+    return distinct_lines(without_start_lines(samples), columns)
 
 
 def recording_quality_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -19,10 +19,10 @@ JOINT_SAMPLE_COLUMNS = [S.RECORDING, "driver_id", S.LINE, "window_id", S.TIME] +
 def windowed_samples(samples: DataFrame, recordings: DataFrame, size: int = S.ENSEMBLE_WINDOW,
                      labelled_only: bool = False) -> DataFrame:
     """Prepared lines with their time rank and window; timestamps as before zero fill."""
-    prepared = prepare_recordings(samples, recordings)
     if labelled_only:
-        prepared = prepared.filter(F.col("driver_id").isNotNull())
-    return assign_windows(prepared, size)
+        recordings = recordings.filter(F.col("driver_id").isNotNull())
+        samples = samples.join(recordings.select(S.RECORDING), S.RECORDING, "left_semi")
+    return assign_windows(prepare_recordings(samples, recordings), size)
 
 
 def joint_samples(samples: DataFrame, recordings: DataFrame, size: int = S.ENSEMBLE_WINDOW,

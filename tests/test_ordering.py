@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from drivelens.operators.ordering import LINE_CHUNK, chunked_rank, fill_by_position, with_line_chunk
+from drivelens.operators.filling import fill_gaps
+from drivelens.operators.ordering import LINE_CHUNK, chunked_rank, with_line_chunk
 from drivelens.operators.windows import time_rank
 
 # Made-up lines: gaps at the start, middle and end, sparse line numbers, timestamp ties
@@ -53,7 +54,7 @@ def brute_fill(pdf: pd.DataFrame, col: str) -> dict:
 def test_chunked_rank_and_fill_match_brute_force(lines, lines_per_chunk):
     chunked = with_line_chunk(lines, "line_no", lines_per_chunk)
     ranked = chunked_rank(chunked, ["recording_id"], [F.col("line_no")], [LINE_CHUNK], "pos")
-    filled = fill_by_position(ranked, ["a", "b"], ["recording_id"], "pos", [LINE_CHUNK])
+    filled = fill_gaps(ranked, ["a", "b"])
     got = {(r.recording_id, r.line_no): r for r in filled.collect()}
 
     pdf = pd.DataFrame(ROWS, columns=["recording_id", "line_no", "timestamp", "a", "b"])
