@@ -58,6 +58,22 @@ def wide_window_features(windowed: DataFrame, channels: list[str] | None = None,
                                                     *stat_aggregates(channels))
 
 
+def variance_ratios(features: DataFrame, classes: str, keys: list[str], value: str) -> DataFrame:
+    """(keys..., n, k, f_value): how well a value tells the ``classes`` apart, by one-way analysis of variance.
+
+    ``n`` rows of ``k`` classes; f_value is the variance between the class means over the one
+    within classes. It is null with one class, as many classes as rows, or no variance within.
+    """
+    by_class = features.groupBy(*keys, classes).agg(F.count(value).alias("rows"), F.avg(value).alias("mean"),
+                                                    (F.var_pop(value) * F.count(value)).alias("within"))
+    means = by_class.groupBy(*keys).agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("k"),
+                                        (F.sum(F.col("rows") * F.col("mean")) / F.sum("rows")).alias("all_mean"))
+    off = F.col("mean") - F.col("all_mean")
+    sums = by_class.join(means, keys).groupBy(*keys, "n", "k").agg(F.sum(F.col("rows") * off * off).alias("between"), F.sum("within").alias("within"))
+    usable = (F.col("k") > 1) & (F.col("n") > F.col("k")) & (F.col("within") > 0)
+    return sums.select(*keys, "n", "k", F.when(usable, (F.col("between") / (F.col("k") - 1)) / (F.col("within") / (F.col("n") - F.col("k")))).alias("f_value"))
+
+
 def long_window_features(wide: DataFrame, channels: list[str] | None = None,
                          keys: list[str] | None = None) -> DataFrame:
     """Unpivot wide window features to one row per (window, channel)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drivelens import schema as S
 from drivelens.operators.cleaning import prepare_recordings, zero_fill_and_merge_wheels
 from drivelens.operators.windows import (assign_windows, long_window_features, stat_aggregates,
-                                         wide_window_features, window_memberships, time_rank)
+                                         variance_ratios, wide_window_features, window_memberships, time_rank)
 from drivelens.sources.sinks import published
 from drivelens.plans import sql_fragments as F_
 from drivelens.sources.tables import Tables
@@ -73,6 +73,16 @@ def sliding_window_features(spark: SparkSession, tables_dir: str, size: int = S.
     return long_window_features(wide_window_features(joint))
 
 
+def driver_separating_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each statistic of each joint channel tells the known drivers apart: candidates for a smaller model."""
+    t = Tables(spark, tables_dir)
+    wide = window_feature_table(t.samples, t.recordings, labelled_only=True)
+    entries = F.array(*[F.struct(F.lit(c).alias("channel"), F.lit(s).alias("stat"), F.coalesce(f"{c}_{s}", F.lit(0.0)).alias("value"))
+                        for c in S.JOINT_CHANNELS for s in S.STATS])
+    scored = variance_ratios(wide.select("driver_id", F.inline(entries)), "driver_id", ["channel", "stat"], "value")
+    return scored.select("channel", "stat", F.col("n").alias("n_windows"), F.col("k").alias("n_drivers"), "f_value")
+
+
 def window_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct windows of the joint samples with label, size and cutoff time."""
     t = Tables(spark, tables_dir)
@@ -153,3 +163,14 @@ DRIVER_ROLLUP_FEATURES_SQL = (
 DENSE_SAMPLE_IDS_SQL = (f"WITH {F_.windowed_ctes(labelled_only=True)} SELECT recording_id, line_no, "
                         "row_number() OVER (ORDER BY recording_id, timestamp ASC NULLS LAST, line_no) - 1 "
                         "AS sample_id FROM windowed")
+
+# One-way variance ratio of every window feature over the known drivers, a missing deviation as 0.
+DRIVER_SEPARATING_FEATURES_SQL = (
+    f"WITH w AS ({WINDOW_FEATURES_SQL}), v AS (SELECT driver_id, channel, unnest(['mean', 'min', 'max', 'std']) AS stat, "
+    "unnest([mean, min, max, coalesce(std, 0)]) AS value FROM w WHERE driver_id IS NOT NULL), "
+    "m AS (SELECT *, avg(value) OVER (PARTITION BY channel, stat) AS all_mean, "
+    "avg(value) OVER (PARTITION BY channel, stat, driver_id) AS own_mean, "
+    "min(value) OVER (PARTITION BY channel, stat, driver_id) < max(value) OVER (PARTITION BY channel, stat, driver_id) AS varied FROM v) "
+    "SELECT channel, stat, count(*) AS n_windows, count(DISTINCT driver_id) AS n_drivers, "
+    "CASE WHEN n_drivers > 1 AND n_windows > n_drivers AND bool_or(varied) THEN sum((own_mean - all_mean) ** 2) / (n_drivers - 1) "
+    "/ (sum((value - own_mean) ** 2) / (n_windows - n_drivers)) END AS f_value FROM m GROUP BY channel, stat")

@@ -5,6 +5,7 @@ import pytest
 
 from drivelens.operators import profiling
 from drivelens.operators.profiling import pairwise_correlations, perfect_pairs, quartiles
+from drivelens.operators.windows import variance_ratios
 
 
 def _groups():
@@ -68,3 +69,10 @@ def test_correlations_over_many_batches_match_numpy(spark):
                 else:
                     assert r == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-9)
     assert perfect == {(0, "v", "w", -1), (1, "v", "w", -1), (1, "v", "z", 1), (1, "w", "z", -1)}
+
+
+def test_variance_ratio_worked_out_by_hand(spark):
+    """Classes 1, 3 and 5, 7: means 2 and 6 about 4, so 16 between over 4 / 2 within."""
+    rows = [("a", 1, 1.0), ("a", 1, 3.0), ("a", 2, 5.0), ("a", 2, 7.0), ("b", 1, 1.0), ("b", 1, 1.0), ("b", 2, 5.0), ("c", 1, 1.0), ("c", 1, 2.0)]
+    found = variance_ratios(spark.createDataFrame(rows, "feature string, driver int, value double"), "driver", ["feature"], "value").collect()
+    assert sorted((r.feature, r.n, r.k, r.f_value) for r in found) == [("a", 4, 2, 8.0), ("b", 3, 2, None), ("c", 2, 1, None)]
