@@ -6,11 +6,13 @@ known values of other chunks, which a small table of one row per chunk carries a
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from drivelens import schema as S
 from drivelens.operators.ordering import LINE_CHUNK, q
 from drivelens.session import ensure_checkpoint_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers needn't have this package
+
+RECORDING = S.RECORDING
+
 #: A chunk's number of lines, and each column's first and last known position and value; NaN where it has none.
 EDGES = "struct<n: bigint, first_at: array<double>, first: array<double>, last_at: array<double>, last: array<double>>"
 
@@ -29,8 +35,8 @@ def whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each (recording, chunk) together, from batches that are ordered by them."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = np.column_stack([batch.column(S.RECORDING).to_numpy(), batch.column(LINE_CHUNK).to_numpy()])
-        if held and len(keys) and (keys[0] != [held[0].column(name)[0].as_py() for name in (S.RECORDING, LINE_CHUNK)]).any():
+        keys = np.column_stack([batch.column(RECORDING).to_numpy(), batch.column(LINE_CHUNK).to_numpy()])
+        if held and len(keys) and (keys[0] != [held[0].column(name)[0].as_py() for name in (RECORDING, LINE_CHUNK)]).any():
             yield pa.Table.from_batches(held)
             held = []
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
@@ -96,7 +102,7 @@ def carried_lines(chunks: pa.Table) -> pa.Table:
     columns = [np.where(known, first_at, n[:, None]), *lead, *tail]
     arrays = [pa.array([[None if np.isnan(v) and name.endswith("at") else v for v in row] for row in column.tolist()], pa.list_(pa.float64()))
               for name, column in zip(CARRIED, columns)]
-    return pa.table([chunks[S.RECORDING], chunks[LINE_CHUNK], *arrays], names=[S.RECORDING, LINE_CHUNK, *CARRIED])
+    return pa.table([chunks[RECORDING], chunks[LINE_CHUNK], *arrays], names=[RECORDING, LINE_CHUNK, *CARRIED])
 
 
 def fill_gaps(lines: DataFrame, columns: list[str]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from drivelens import schema as S
 from drivelens.operators.ordering import q
 from drivelens.session import ensure_checkpoint_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers needn't have this package
+
+RECORDING = S.RECORDING
+
 #: A sketch's rank error is the number of values over this.
 SKETCH_ACCURACY = 1000
 
@@ -119,7 +125,7 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[1:]])
         for recording in np.unique(recordings):
             moments = pair_moments(values[recordings == recording])
-            yield pa.record_batch({S.RECORDING: np.full(len(moments["a"]), recording), **moments})
+            yield pa.record_batch({RECORDING: np.full(len(moments["a"]), recording), **moments})
 
 
 def pairwise_correlations(df: DataFrame, channels: list[str]) -> DataFrame:
