@@ -70,13 +70,13 @@ def best_fit(lengths: list[int], size: int) -> list[list[tuple[int, int, int]]]:
 
 def _matrices(definition: str, end: int, size: int, pad: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 36
+        sequence, place = TaskContext.get().partitionId() << 36, "<u2" if size <= 1 << 16 else "<u4"
         for names, documents in token_groups(batches, definition, end, GROUP_TOKENS):
             id_of = pa.chunked_array(names).combine_chunks()
             packed = best_fit([len(d) for d in documents], size)
             for low in range(0, len(packed), 500):
                 part = packed[low:low + 500]
-                ids, positions = np.full((len(part), size), pad, "<u4"), np.zeros((len(part), size), "<u4")
+                ids, positions = np.full((len(part), size), pad, "<u4"), np.zeros((len(part), size), place)
                 for i, row in enumerate(part):
                     at = 0
                     for doc, start, n in row:
@@ -100,8 +100,8 @@ def packed_matrices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     size: int = 2048, pad: int = 0) -> DataFrame:
     """One row per packed sequence of ``size`` tokens, ready to be written as Parquet or binary files.
 
-    ``ids`` and ``positions`` are little-endian 32-bit integers; positions restart at 0 with
-    every segment. ``cumulative_lengths`` holds 0 and the end of each segment; what follows
+    ``ids`` are little-endian 32-bit integers, and so are ``positions`` in sequences of more
+    than 65,536 tokens, else they have 16 bits; they restart at 0 with every segment. ``cumulative_lengths`` holds 0 and the end of each segment; what follows
     the last is padding (``pad``). ``documents`` and ``starts`` tell each segment's document
     and where in its tokens the segment begins.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,6 +42,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        normalizer = json.loads(definition).get("normalizer") or {}
+        # Where case doesn't matter, words in either case are one word to remember. Only ASCII letters never depend on what surrounds them.
+        self.any_case = any(step["type"] == "Lowercase" for step in normalizer.get("normalizers", [normalizer]) if step)
+        self.added = [token["content"].lower() for token in json.loads(definition).get("added_tokens", [])]  # in these, case matters
         self.known: dict[str, int] = {}
         self.ids, self.sizes, self.used, self.turn = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         apart, together, mark = self._encode(["one", ",", "Two", "!?$"]), self._encode(["one, \n Two!?$ "]), self._encode([MARK])[0]
@@ -79,6 +84,9 @@ class WordTokenizer:
         """(ids, offsets): text i has the ids [offsets[i], offsets[i + 1]), the last of which is ``end``."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
+        if self.any_case:
+            folded = pc.ascii_lower(texts)
+            texts = texts if any(pc.any(pc.match_substring(folded, token)).as_py() for token in self.added) else folded
         codes, distinct, offsets = split_words(pc.replace_substring_regex(texts, CLOSED, r"\1 \2\3"))
         self._learn([w for w in distinct if w not in self.known])
         places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))

@@ -66,7 +66,7 @@ def test_matrices_give_back_the_ids(spark):
     docs = spark.createDataFrame(ROWS, "doc_id bigint, text string").coalesce(1)
     found = {}
     for r in packed_matrices(docs, size=256).collect():
-        ids, positions = np.frombuffer(r.ids, "<u4"), np.frombuffer(r.positions, "<u4")
+        ids, positions = np.frombuffer(r.ids, "<u4"), np.frombuffer(r.positions, "<u2")
         assert len(ids) == len(positions) == 256
         for doc, start, low, high in zip(r.documents, r.starts, r.cumulative_lengths, r.cumulative_lengths[1:]):
             found.setdefault(doc, []).append((start, ids[low:high].tolist()))
