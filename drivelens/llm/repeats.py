@@ -3,7 +3,8 @@
 Each window belongs to the bucket of its minimiser, the phrase in it with the smallest
 hash. Neighbouring windows mostly share their minimiser, so they travel to its bucket as
 one packed string instead of one by one. Equal windows have equal minimisers and meet
-there, where sorting brings them together.
+there, where sorting brings them together. Places of minimisers are counted first, and
+windows whose minimiser occurs only once stay at home.
 
 Repeats within a slice of documents are settled before anything travels, so a passage that
 very many documents hold reaches its bucket once per slice. What a bucket can't settle in
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelens.llm.words import mix, slices, split_words
@@ -103,27 +104,46 @@ class Windows:
         ids = self.rows["id"].combine_chunks().dictionary_encode().indices.to_numpy()[self.row]
         self.repeated = (ids[first] != ids) | (self.start[first] != self.start)
 
-    def runs(self, chosen: np.ndarray, packed: bool) -> pa.Table:
-        """Neighbouring chosen windows as rows of :data:`COLUMNS`; with their words, and split by minimiser, if ``packed``."""
+    def runs(self, chosen: np.ndarray, split: bool) -> tuple[np.ndarray, np.ndarray]:
+        """(first window, number of words) of each run of neighbouring chosen windows, cut where the minimiser changes if ``split``."""
         at = np.flatnonzero(chosen)
         row, word, key = self.row[at], self.at[at], self.key[at]
-        starts = np.concatenate([[True], (np.diff(word) != 1) | (np.diff(row) != 0) | (packed & (np.diff(key) != 0))])[:len(at)]
-        first = np.flatnonzero(starts)
-        lengths = np.diff(first, append=len(at)) + self.size - 1
-        if packed:
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            words = self.words[np.repeat(word[first] - ends[:-1], lengths) + np.arange(ends[-1])]
-            flat = pa.DictionaryArray.from_arrays(pa.array(words), pa.array(self.distinct, pa.string())).dictionary_decode()
-            key, texts = key[first], pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), " ")
-        else:  # any key will do that spreads the rows, and is the same when a lost slice is read again
-            slice_hash = np.uint64(xxhash.xxh3_64_intdigest(self.rows["version"].to_numpy().tobytes()))
-            key, texts = mix(np.arange(len(first)).astype(np.uint64) + slice_hash).astype(np.int64), pa.nulls(len(first), pa.string())
-        source, start = self.rows.select(["id", "version"]).take(row[first]), self.start[at][first]
-        return pa.table([pa.array(key), source["id"], source["version"], pa.array(start), pa.array(start + lengths), texts], names=COLUMNS)
-
-
-def _cut(size: int, phrase: int, slice_bytes: int):
-    """Texts to removed passages (text null) and packed windows that no earlier text of their slice has."""
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(word) != 1) | (np.diff(row) != 0) | (split & (np.diff(key) != 0))])[:len(at)])
+        return at[first], np.diff(first, append=len(at)) + self.size - 1
+
+    def places(self, first: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> pa.Table:
+        """Runs as (key, id, version, start, stop, row_start); the last tells the row of a document that is in several."""
+        source = self.rows.select(["id", "version", "start"]).take(self.row[first])
+        start = self.start[first]
+        return pa.table([pa.array(keys), source["id"], source["version"], pa.array(start), pa.array(start + lengths), source["start"]],
+                        names=[*COLUMNS[:5], "row_start"])
+
+    def repeats(self) -> pa.Table:
+        """Places of repeated windows, under keys that spread them and are the same when a lost slice is read again."""
+        first, lengths = self.runs(self.repeated, False)
+        slice_hash = np.uint64(xxhash.xxh3_64_intdigest(self.rows["version"].to_numpy().tobytes()))
+        return self.places(first, lengths, mix(np.arange(len(first)).astype(np.uint64) + slice_hash).astype(np.int64))
+
+    def packed(self, chosen: np.ndarray) -> pa.Table:
+        """Chosen windows as rows of :data:`COLUMNS`, one string for neighbours that share a minimiser."""
+        first, lengths = self.runs(chosen, True)
+        return self.places(first, lengths, self.key[first]).set_column(5, "text", pack(self.words, self.distinct, self.at[first], lengths))
+
+
+def pack(words: np.ndarray, distinct: list[str], first: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of words, given by place and length, as strings."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    chosen = words[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+    flat = pa.DictionaryArray.from_arrays(pa.array(chosen), pa.array(distinct, pa.string())).dictionary_decode()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), " ")
+
+
+def without_text(places: pa.Table) -> pa.Table:
+    return places.set_column(5, "text", pa.nulls(len(places), pa.string()))
+
+
+def _place(size: int, phrase: int, slice_bytes: int):
+    """Texts to the places of their windows: those that stand earlier in the slice, and the others by minimiser."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +151,32 @@ def _cut(size: int, phrase: int, slice_bytes: int):
             for texts in slices(batch.column("text"), slice_bytes):
                 windows = Windows(pa.Table.from_batches([batch.slice(done, len(texts))]), size, phrase)
                 done += len(texts)
-                yield from windows.runs(windows.repeated, False).to_batches()
-                yield from windows.runs(~windows.repeated, True).to_batches()
+                first, lengths = windows.runs(~windows.repeated, True)
+                for places, repeated in (windows.repeats(), True), (windows.places(first, lengths, windows.key[first]), False):
+                    yield from places.append_column("repeated", pa.array(np.full(len(places), repeated))).to_batches()
+
+    return run
+
+
+def _pack(slice_bytes: int):
+    """Texts with places in them to rows of :data:`COLUMNS`: packed strings, and null for windows known as repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column("text"), slice_bytes):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                words, distinct, offsets = split_words(texts)
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(part.column("places")).to_numpy(zero_copy_only=False))
+                places = part.column("places").flatten()
+                start, stop = (places.field(name).to_numpy() for name in ("start", "stop"))
+                repeated = places.field("repeated")
+                lengths = np.where(repeated.to_numpy(zero_copy_only=False), 0, stop - start)
+                packed = pack(words, distinct, offsets[row] + start - part.column("row_start").to_numpy()[row], lengths)
+                source = part.select(["id", "version"]).take(pa.array(row))
+                yield pa.record_batch([places.field("key"), source["id"], source["version"], places.field("start"), places.field("stop"),
+                                       pc.if_else(repeated, None, packed)], names=COLUMNS)
 
     return run
 
@@ -146,14 +190,14 @@ def _settle(size: int, phrase: int, slice_bytes: int):
 
         def judged(rows: pa.Table) -> tuple[pa.Table, Windows]:
             windows = Windows(rows, size, phrase)
-            return windows.runs(windows.repeated, False), windows
+            return without_text(windows.repeats()), windows
 
         def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             if len(rows):
                 removed, windows = judged(rows)
                 yield from removed.to_batches()
                 if crowded is not None:
-                    yield from windows.runs(~windows.repeated & (windows.key == crowded), True).to_batches()
+                    yield from windows.packed(~windows.repeated & (windows.key == crowded)).to_batches()
 
         for batch in batches:
             rows = pa.Table.from_batches([batch])
@@ -170,7 +214,7 @@ def _settle(size: int, phrase: int, slice_bytes: int):
             if held[0]["text"].nbytes >= slice_bytes / 2:  # one bucket: only the first of equal windows are needed further
                 removed, windows = judged(held[0])
                 yield from removed.to_batches()
-                kept = windows.runs(~windows.repeated, True)
+                kept = windows.packed(~windows.repeated)
                 held = [kept]
                 if kept["text"].nbytes >= slice_bytes / 4 and phrase < size:
                     yield from kept.to_batches()
@@ -181,17 +225,32 @@ def _settle(size: int, phrase: int, slice_bytes: int):
     return run
 
 
+def windows_to_compare(rows: DataFrame, size: int, phrase: int, slice_bytes: int) -> DataFrame:
+    """Packed windows whose minimiser occurs in several places, and passages that a slice knows as repeated, as :data:`COLUMNS`.
+
+    Most phrases of a corpus occur once. Places are a fraction of the text, so they are
+    counted first, and only strings that can meet an equal one are packed.
+    """
+    kind = dict(rows.dtypes)["id"]
+    places = rows.select("id", "version", "start", "text").mapInArrow(
+        _place(size, phrase, slice_bytes),
+        f"key bigint, id {kind}, version bigint, start bigint, stop bigint, row_start bigint, repeated boolean")
+    met = places.withColumn("places", F.count("*").over(Window.partitionBy("key"))).filter("repeated OR places > 1")
+    by_row = met.groupBy("id", "version", "row_start").agg(F.collect_set(F.struct("key", "start", "stop", "repeated")).alias("places"))
+    return rows.withColumnRenamed("start", "row_start").join(by_row, ["id", "version", "row_start"]).select(
+        "id", "version", "row_start", "text", "places").mapInArrow(
+        _pack(slice_bytes), f"key bigint, id {kind}, version bigint, start bigint, stop bigint, text string")
+
+
 def repeated_spans(docs: DataFrame, size: int, slice_bytes: int, phrases: tuple[int, ...] = (6, 12)) -> DataFrame:
     """(id, version, start, stop): words covered by windows that also start earlier, for ``docs`` (id, version, start, text).
 
     Minimisers are phrases of the given lengths in turn, as long as buckets are left that hold too much.
     """
-    kind = dict(docs.dtypes)["id"]
-    schema = f"key bigint, id {kind}, version bigint, start bigint, stop bigint, text string"
     spans, rows = None, docs
     for phrase in (*phrases, size):
-        settled = (rows.mapInArrow(_cut(size, phrase, slice_bytes), schema).repartition("key").sortWithinPartitions("key")
-                   .mapInArrow(_settle(size, phrase, slice_bytes), schema).checkpoint())
+        packed = windows_to_compare(rows, size, phrase, slice_bytes)
+        settled = packed.repartition("key").sortWithinPartitions("key").mapInArrow(_settle(size, phrase, slice_bytes), packed.schema).checkpoint()
         found = settled.filter("text IS NULL").select("id", "version", "start", "stop")
         spans = found if spans is None else spans.unionByName(found)
         rows = settled.filter("text IS NOT NULL").select("id", "version", "start", "text")
@@ -241,7 +300,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     known = texts.filter("id IS NOT NULL").select("id", "version", F.lit(0).cast("bigint").alias("start"), "text")
-    spans = repeated_spans(known, size, slice_bytes).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(known, size, slice_bytes).groupBy("id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     kind = dict(texts.dtypes)["id"]
     kept = texts.join(spans, ["id", "version"], "left").select("id", "text", "spans").mapInArrow(
         _keep, f"id {kind}, n_words bigint, n_removed bigint, text string")
