@@ -15,12 +15,13 @@ longer phrases, at last by whole windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivelens.llm.words import mix, slices, split_words
@@ -242,6 +243,18 @@ def windows_to_compare(rows: DataFrame, size: int, phrase: int, slice_bytes: int
         _pack(slice_bytes), f"key bigint, id {kind}, version bigint, start bigint, stop bigint, text string")
 
 
+@contextmanager
+def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """DataFrames built inside free their shuffle files as soon as an action on them ends, and not at some later collection of garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def repeated_spans(docs: DataFrame, size: int, slice_bytes: int, phrases: tuple[int, ...] = (6, 12)) -> DataFrame:
     """(id, version, start, stop): words covered by windows that also start earlier, for ``docs`` (id, version, start, text).
 
@@ -249,8 +262,9 @@ def repeated_spans(docs: DataFrame, size: int, slice_bytes: int, phrases: tuple[
     """
     spans, rows = None, docs
     for phrase in (*phrases, size):
-        packed = windows_to_compare(rows, size, phrase, slice_bytes)
-        settled = packed.repartition("key").sortWithinPartitions("key").mapInArrow(_settle(size, phrase, slice_bytes), packed.schema).checkpoint()
+        with shuffles_removed_after_use(docs.sparkSession):
+            packed = windows_to_compare(rows, size, phrase, slice_bytes)
+            settled = packed.repartition("key").sortWithinPartitions("key").mapInArrow(_settle(size, phrase, slice_bytes), packed.schema).checkpoint()
         found = settled.filter("text IS NULL").select("id", "version", "start", "stop")
         spans = found if spans is None else spans.unionByName(found)
         rows = settled.filter("text IS NOT NULL").select("id", "version", "start", "text")
