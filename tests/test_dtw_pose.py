@@ -67,6 +67,19 @@ def test_unit_amplification_returns_the_pose(spark):
         assert r.angle == pytest.approx(expected_angle, abs=1e-7)
 
 
+def test_corners_turn_and_move_tenfold(spark):
+    """A made-up platform that turns by 0.05 about the vertical axis and moves a little, from a level start."""
+    rows = [(1, 4, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0), (1, 9, 0.1, -0.2, 0.3, 0.0, 0.0, math.sin(0.025), math.cos(0.025), 0)]
+    poses = spark.createDataFrame(rows, "recording_id long, line_no long, px double, py double, pz double, "
+                                        "qx double, qy double, qz double, qw double, _line_chunk long")
+    found = {(r.line_no, r.step, r.corner): (r.x, r.y, r.z) for r in P.corner_traces(poses, amplification=10.0).collect()}
+    assert len(found) == 2 * len(P.CORNERS)
+    c, s = math.cos(0.5), math.sin(0.5)
+    for i, (x, y, z) in enumerate(P.CORNERS):
+        assert found[4, 0, i] == pytest.approx((x, y, z))
+        assert found[9, 1, i] == pytest.approx((c * x - s * y + 1.0, s * x + c * y - 2.0, z + 3.0))
+
+
 def test_bound_never_exceeds_the_distance():
     rng = np.random.default_rng(3)
     for n, m in [(1, 1), (2, 9), (8, 5)]:
