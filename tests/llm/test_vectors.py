@@ -38,6 +38,15 @@ def test_search_finds_the_nearest_rows(spark):
     assert hits >= 0.97 * 10 * len(by_query)
 
 
+def test_search_hands_tasks_one_graph_at_a_time(spark):
+    points = points_with_copies()
+    found = nearest_neighbours(table(spark, points, [None] * len(points)), F.col("vec_id") % 20 == 0, shard_rows=60, block_rows=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and " MapInArrow" not in plan and "BroadcastExchange" not in plan
+    rows = found.collect()
+    assert len(rows) == len({(r.query_id, r.vec_id) for r in rows}) == 10 * 21
+
+
 def test_search_of_few_rows_returns_all_others(spark):
     few = table(spark, np.eye(16)[:3], [1, 1, 1])
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1), (0, 2)]
