@@ -32,3 +32,11 @@ def test_waiting_files_share_a_batch(spark, tmp_path):
     incremental.run_to_completion(incremental.sample_stream(spark, str(tmp_path)).writeStream.foreachBatch(
         lambda df, batch_id: sizes.append(df.count())), str(tmp_path / "checkpoint"))
     assert sizes == [120]
+
+
+def test_a_replaced_recording_is_one_file(spark, tmp_path):
+    path = str(tmp_path / "features")
+    incremental.replace_recordings(lines(spark).select(S.RECORDING, S.LINE).repartition(6), path)
+    folders = [f for f in os.listdir(path) if f.startswith(S.RECORDING)]
+    assert len(folders) == 3
+    assert all(len([f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet")]) == 1 for folder in folders)
