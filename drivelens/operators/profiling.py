@@ -35,12 +35,13 @@ def ranked_values(values: DataFrame, brackets: DataFrame) -> DataFrame:
     """(recording_id, channel, value, before, upto): how many values sort before each bracketed value, and up to it.
 
     ``brackets`` gives each group the ranges (low1, high1) and (low3, high3) of values that
-    matter. All others are only counted, so that no task sorts a whole channel.
+    matter. All others are only counted, so that no task sorts a whole channel. The ranges, a row
+    per group, are broadcast, so that values are counted where they lie.
     """
     value = F.col("value")
     slot = (F.when(value < F.col("low1"), 0).when(value <= F.col("high1"), 1).when(value < F.col("low3"), 2)
             .when(value <= F.col("high3"), 3).otherwise(4))
-    counted = (values.join(brackets, [S.RECORDING, "channel"]).withColumn("slot", slot)
+    counted = (values.join(F.broadcast(brackets), [S.RECORDING, "channel"]).withColumn("slot", slot)
                .withColumn("value", F.when(F.col("slot").isin(1, 3), value))
                .groupBy(S.RECORDING, "channel", "slot", "value").agg(F.count(F.lit(1)).alias("rows")))
     order = Window.partitionBy(S.RECORDING, "channel").orderBy("slot", "value").rowsBetween(Window.unboundedPreceding, 0)
@@ -88,7 +89,7 @@ def tukey_fences(values: DataFrame, recording_ids: DataFrame, channels: list[str
     fences = quartiles(values, approximate).withColumns({
         "lower": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "upper": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    outside = (values.join(fences.select(S.RECORDING, "channel", "lower", "upper"), [S.RECORDING, "channel"])
+    outside = (values.join(F.broadcast(fences.select(S.RECORDING, "channel", "lower", "upper")), [S.RECORDING, "channel"])
                .filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                .groupBy(S.RECORDING, "channel").agg(F.count(F.lit(1)).alias("n_outside")))
     grid = recording_ids.select(S.RECORDING, F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel"))

@@ -26,6 +26,12 @@ def plan_without_small_tables(spark, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_fences_join_no_values_by_channel(spark):
+    values = lines(spark).select(S.RECORDING, F.lit("throttle").alias("channel"), F.col("throttle").cast("double").alias("value")).dropna()
+    plan = plan_without_small_tables(spark, lambda: tukey_fences(values, values.select(S.RECORDING).distinct(), ["throttle"], True))
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
 def test_waiting_files_share_a_batch(spark, tmp_path):
     lines(spark).repartition(6).write.parquet(tables.table_path(str(tmp_path), "samples"))
     sizes = []
