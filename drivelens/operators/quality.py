@@ -38,7 +38,7 @@ def prefix_max_before(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
     chunk_max = df.groupBy(*keys).agg(F.max(value_col).alias("_chunk_max"))
     earlier_chunks = Window.partitionBy(S.RECORDING).orderBy(LINE_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_max.select(*keys, F.max("_chunk_max").over(earlier_chunks).alias("_carried_max"))
-    return (local.join(carried, keys)
+    return (local.join(F.broadcast(carried), keys)
             .withColumn(out_col, F.greatest("_local_max", "_carried_max"))
             .drop("_local_max", "_carried_max"))
 
@@ -52,7 +52,7 @@ def suffix_min_after(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
     later_chunks = Window.partitionBy(S.RECORDING).orderBy(F.col(LINE_CHUNK).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     carried = chunk_min.select(*keys, F.min("_chunk_min").over(later_chunks).alias("_carried_min"))
-    return (local.join(carried, keys)
+    return (local.join(F.broadcast(carried), keys)
             .withColumn(out_col, F.least("_local_min", "_carried_min"))
             .drop("_local_min", "_carried_min"))
 

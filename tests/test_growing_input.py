@@ -26,6 +26,11 @@ def plan_without_small_tables(spark, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_cleaning_joins_no_lines_by_recording(spark):
+    recordings = spark.createDataFrame([(0, 1), (1, None), (2, 5)], f"{S.RECORDING} bigint, driver_id bigint")
+    assert "SortMergeJoin" not in plan_without_small_tables(spark, lambda: prepare_recordings(lines(spark), recordings))
+
+
 def test_fences_join_no_values_by_channel(spark):
     values = lines(spark).select(S.RECORDING, F.lit("throttle").alias("channel"), F.col("throttle").cast("double").alias("value")).dropna()
     plan = plan_without_small_tables(spark, lambda: tukey_fences(values, values.select(S.RECORDING).distinct(), ["throttle"], True))
