@@ -37,6 +37,20 @@ def test_fences_join_no_values_by_channel(spark):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
+def test_shuffles_get_partitions_for_the_table(spark, tmp_path, monkeypatch):
+    lines(spark).write.parquet(tables.table_path(str(tmp_path), "samples"))
+    monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 100)
+    try:
+        tables.read_table(spark, str(tmp_path), "samples")
+        many = int(spark.conf.get(tables.INITIAL_PARTITIONS))
+        assert many > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 1 << 20)
+        tables.read_table(spark, str(tmp_path), "samples")
+        assert int(spark.conf.get(tables.INITIAL_PARTITIONS)) == many
+    finally:
+        spark.conf.unset(tables.INITIAL_PARTITIONS)
+
+
 def test_waiting_files_share_a_batch(spark, tmp_path):
     lines(spark).repartition(6).write.parquet(tables.table_path(str(tmp_path), "samples"))
     sizes = []
