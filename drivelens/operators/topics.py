@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivelens.session import ensure_checkpoint_dir
+
 
 def topic_mixtures(docs: DataFrame, counts_col: str, k: int, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """Fit LDA with ``k`` topics and symmetric priors 1/k; add ``topics`` (k weights per row).
@@ -15,7 +17,9 @@ def topic_mixtures(docs: DataFrame, counts_col: str, k: int, seed: int = 42, max
     carries no evidence and gets equal weights.
     """
     counts = F.transform(counts_col, lambda c: F.greatest(c.cast("double"), F.lit(0.0)))
-    prepared = docs.withColumn("_counts", counts).withColumn("features", array_to_vector("_counts"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Stored once, as every step of the fit reads all rows again.
+    prepared = docs.withColumn("_counts", counts).checkpoint().withColumn("features", array_to_vector("_counts"))
     lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0,
               docConcentration=[1.0 / k], topicConcentration=1.0 / k, learningOffset=10.0,
               topicDistributionCol="_dist", featuresCol="features")

@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from drivelens.operators import clustering
 from drivelens.operators.clustering import dbscan, single_link_clusters, standardize
+from drivelens.operators.topics import topic_mixtures
 
 POINTS = [0.0, 0.4, 0.8, 5.0, 5.4, 9.0]
 
@@ -97,3 +99,18 @@ def test_standardized_vectors_have_mean_0_and_deviation_1(spark):
     got = sorted((r.channel, round(r.zvec[0], 12), r.zvec[1]) for r in standardize(rows, "channel", "vec", 2).collect())
     edge = round(2 / (8 / 3) ** 0.5, 12)
     assert got == [("a", -edge, 0.0), ("a", 0.0, 0.0), ("a", edge, 0.0), ("b", 0.0, 0.0)]
+
+
+def test_topic_fit_reads_its_rows_once(spark):
+    """Made-up counts; computing them may be costly, and each step of the fit reads all rows."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(20).select("id", F.array(F.col("id") % 3, F.col("id") % 2).alias("counts")).mapInArrow(counted, "id bigint, counts array<bigint>")
+    rows = topic_mixtures(docs, "counts", 2).select("id", "topics").collect()
+    assert len(rows) == 20 and all(abs(sum(r.topics) - 1) < 1e-9 for r in rows)
+    assert read.value == 20
