@@ -9,6 +9,7 @@ from drivelens import schema as S
 from drivelens.operators.clustering import dbscan, single_link_clusters, standardize
 from drivelens.operators.topics import topic_mixtures
 from drivelens.plans.windows import driver_rollup_features, joint_samples, window_features
+from drivelens.session import ensure_checkpoint_dir
 from drivelens.sources.tables import Tables
 
 WINDOW_KEYS = [S.RECORDING, "window_id"]
@@ -54,11 +55,13 @@ def driver_density_clusters(spark: SparkSession, tables_dir: str, eps: float = 0
 def profile_driver_styles(spark: SparkSession, tables_dir: str, eps: float = 0.5, min_samples: int = 3,
                           k: int = 2) -> DataFrame:
     """Per known driver: pedal-profile density clusters and a two-topic mixture."""
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     joint = joint_samples(t.samples, t.recordings)
+    # One row per driver, stored, so that the many small steps below don't each carry the plan that cleans the lines.
     prof = joint.groupBy("driver_id").agg(
         F.avg("throttle").alias("tm"), F.stddev_samp("throttle").alias("ts"),
-        F.avg("brakes").alias("bm"), F.stddev_samp("brakes").alias("bs"))
+        F.avg("brakes").alias("bm"), F.stddev_samp("brakes").alias("bs")).checkpoint()
     pts = prof.select("driver_id", F.lit("throttle").alias("channel"),
                       F.array("tm", F.coalesce("ts", F.lit(0.0))).alias("vec")).unionByName(
         prof.select("driver_id", F.lit("brakes").alias("channel"),
