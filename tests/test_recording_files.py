@@ -66,3 +66,10 @@ def test_published_tables_are_what_was_written(spark, tmp_path, file_format, par
         assert {f.read_text().splitlines()[0] for f in (tmp_path / "out").glob("part-*.csv")} == {"k,v,t,n"}
     with pytest.raises(Exception, match="already exists"):
         published(df, "rows", str(tmp_path / "out"), file_format)
+
+
+def test_few_folders_are_written_without_moving_rows(spark, tmp_path):
+    df = spark.range(0, 40, 1, 4).select("id", (F.col("id") % 2).alias("k"))
+    stored = published(df, "rows", str(tmp_path / "out"), partition_by=["k"], gather=False)
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 2) for i in range(40)]
+    assert [len(list((tmp_path / "out" / f"k={k}").glob("*.parquet"))) for k in (0, 1)] == [4, 4]
