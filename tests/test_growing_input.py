@@ -65,3 +65,17 @@ def test_a_replaced_recording_is_one_file(spark, tmp_path):
     folders = [f for f in os.listdir(path) if f.startswith(S.RECORDING)]
     assert len(folders) == 3
     assert all(len([f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet")]) == 1 for folder in folders)
+
+
+def test_progress_has_no_folder_per_recording(spark, tmp_path, monkeypatch):
+    lines(spark).write.parquet(tables.table_path(str(tmp_path), "samples"))
+    monkeypatch.setattr(incremental, "new_run_dir", lambda session, name: str(tmp_path / name))
+    assert incremental.streaming_recording_progress(spark, str(tmp_path)).count() == 3
+    assert [f for f in os.listdir(tmp_path / "progress" / "progress") if "=" in f] == ["batch_id=0"]
+
+
+def test_the_latest_summary_of_a_recording_counts(spark):
+    rows = spark.createDataFrame([(1, 5, 0, 0), (1, 9, 2, 1), (2, 4, 0, 0)], "recording_id bigint, n_lines bigint, n_redelivered bigint, batch_id int")
+    times = rows.select("*", F.col("n_lines").alias("max_line_no"), F.lit(None).cast("timestamp").alias("first_ingested_at"),
+                        F.lit(None).cast("timestamp").alias("last_ingested_at"))
+    assert {tuple(r)[:3] for r in incremental.latest_progress(times).collect()} == {(1, 9, 2), (2, 4, 0)}
