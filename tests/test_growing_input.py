@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from drivelens import schema as S
 from drivelens.operators.cleaning import prepare_recordings
+from drivelens.operators import dtw
 from drivelens.operators.profiling import tukey_fences
 from drivelens.sources import tables
 from drivelens.streaming import incremental
@@ -67,6 +68,12 @@ def test_a_replaced_recording_is_one_file(spark, tmp_path):
     assert all(len([f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet")]) == 1 for folder in folders)
 
 
+def test_sequences_are_not_broadcast(spark):
+    sequences = spark.range(3).select(F.col("id").alias(S.RECORDING), F.array(F.array(F.lit(1.0))).alias("seq"))
+    pairs = spark.range(3).select(F.col("id").alias("probe_recording_id"), (F.col("id") * 2).alias("reference_recording_id"))
+    assert "Broadcast" not in dtw.pair_distances(pairs, sequences)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_progress_has_no_folder_per_recording(spark, tmp_path, monkeypatch):
     lines(spark).write.parquet(tables.table_path(str(tmp_path), "samples"))
     monkeypatch.setattr(incremental, "new_run_dir", lambda session, name: str(tmp_path / name))
