@@ -51,18 +51,21 @@ def ranked_values(values: DataFrame, brackets: DataFrame) -> DataFrame:
 def quartiles(values: DataFrame, approximate: bool = False) -> DataFrame:
     """(recording_id, channel, n_values, q1, q3) of every group of ``values``.
 
-    A mergeable sketch first brackets each quartile's rank. Exact quartiles then come from
-    the counts of the values in the brackets, by linear interpolation between neighbours.
+    A mergeable sketch first brackets each quartile's rank, more loosely in groups where its
+    error is few ranks. Exact quartiles then come from the counts of the values in the brackets,
+    by linear interpolation between neighbours.
     ``approximate`` ones are values of the channel: the sketch's own in large groups, with a
     rank error of 0.1 per cent, and the one of the nearest rank in small ones.
     """
-    keys, slack = [S.RECORDING, "channel"], 2 / SKETCH_ACCURACY
-    points = [p + d for p in (0.25, 0.75) for d in (-slack, 0, slack)]
+    keys, slack, loose = [S.RECORDING, "channel"], 2 / SKETCH_ACCURACY, 12 / SKETCH_ACCURACY
+    points = [p + d for p in (0.25, 0.75) for d in (-loose, -slack, 0, slack, loose)]
     sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"), F.percentile_approx("value", points, SKETCH_ACCURACY).alias("at"))
-    small = F.col("n_values") <= 10 * SKETCH_ACCURACY  # here the bracket might miss its rank by one, so all values count
-    ends = {"low1": (0, "-inf"), "high1": (2, "inf"), "low3": (3, "-inf"), "high3": (5, "inf")}
+    small = F.col("n_values") <= 10 * SKETCH_ACCURACY  # here the tight bracket might miss its rank by one
+    tiny = F.col("n_values") <= SKETCH_ACCURACY / 5  # and here the loose one, so all values count
+    ends = {"low1": (0, 1, "-inf"), "high1": (4, 3, "inf"), "low3": (5, 6, "-inf"), "high3": (9, 8, "inf")}
     brackets = (sketch.filter(small) if approximate else sketch).select(
-        *keys, "n_values", *[F.when(small, F.lit(float(end))).otherwise(F.col("at")[i]).alias(name) for name, (i, end) in ends.items()])
+        *keys, "n_values", *[F.when(tiny, F.lit(float(end))).when(small, F.col("at")[i]).otherwise(F.col("at")[j]).alias(name)
+                         for name, (i, j, end) in ends.items()])
     ranked = ranked_values(values, brackets.drop("n_values")).join(brackets.select(*keys, "n_values"), keys)
 
     def at_rank(rank: Column) -> Column:
@@ -74,7 +77,7 @@ def quartiles(values: DataFrame, approximate: bool = False) -> DataFrame:
         found += [at_rank(F.round(rank) if approximate else F.floor(rank)).alias(name), at_rank(F.ceil(rank)).alias(f"{name}_next")]
     picked = ranked.groupBy(*keys, "n_values").agg(*found)
     if approximate:
-        large = sketch.filter(~small).select(*keys, "n_values", F.col("at")[1].alias("q1"), F.col("at")[4].alias("q3"))
+        large = sketch.filter(~small).select(*keys, "n_values", F.col("at")[2].alias("q1"), F.col("at")[7].alias("q3"))
         return picked.select(*keys, "n_values", "q1", "q3").unionByName(large)
     part = {p: p * (F.col("n_values") - 1) % 1 for p in (0.25, 0.75)}
     return picked.select(*keys, "n_values", *[(F.col(q) * (1 - part[p]) + F.col(f"{q}_next") * part[p]).alias(q) for q, p in (("q1", 0.25), ("q3", 0.75))])

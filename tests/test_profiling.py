@@ -28,6 +28,13 @@ def test_exact_quartiles_of_small_and_bracketed_groups(spark, monkeypatch, accur
         assert [r.q1, r.q3] == pytest.approx(np.quantile(groups[r.recording_id], [0.25, 0.75]).tolist(), abs=1e-12)
 
 
+def test_few_values_are_counted_for_exact_quartiles(spark, monkeypatch):
+    counted, ranked_values = [], profiling.ranked_values
+    monkeypatch.setattr(profiling, "ranked_values", lambda *given: counted.append(ranked_values(*given)) or counted[0])
+    quartiles(_values(spark, {5: _groups()[5]})).collect()
+    assert counted[0].filter("value IS NOT NULL").count() < 200
+
+
 def test_approximate_quartiles_are_values_near_their_rank(spark, monkeypatch):
     monkeypatch.setattr(profiling, "SKETCH_ACCURACY", 200)
     groups = _groups()
