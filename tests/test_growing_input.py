@@ -8,6 +8,7 @@ from drivelens import schema as S
 from drivelens.operators.cleaning import prepare_recordings
 from drivelens.operators import dtw
 from drivelens.operators.profiling import tukey_fences
+from drivelens.plans import profiling
 from drivelens.sources import tables
 from drivelens.streaming import incremental
 
@@ -86,3 +87,11 @@ def test_the_latest_summary_of_a_recording_counts(spark):
     times = rows.select("*", F.col("n_lines").alias("max_line_no"), F.lit(None).cast("timestamp").alias("first_ingested_at"),
                         F.lit(None).cast("timestamp").alias("last_ingested_at"))
     assert {tuple(r)[:3] for r in incremental.latest_progress(times).collect()} == {(1, 9, 2), (2, 4, 0)}
+
+
+def test_exploring_channels_reads_the_lines_once(spark, tmp_path, monkeypatch):
+    lines(spark).write.parquet(tables.table_path(str(tmp_path), "samples"))
+    calls, body_lines = [], profiling.body_lines
+    monkeypatch.setattr(profiling, "body_lines", lambda samples: calls.append(1) or body_lines(samples))
+    assert profiling.explore_recording_channels(spark, str(tmp_path)).count() == 3 * len(S.NUMERIC_COLUMNS)
+    assert len(calls) == 1
