@@ -95,3 +95,14 @@ def test_exploring_channels_reads_the_lines_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(profiling, "body_lines", lambda samples: calls.append(1) or body_lines(samples))
     assert profiling.explore_recording_channels(spark, str(tmp_path)).count() == 3 * len(S.NUMERIC_COLUMNS)
     assert len(calls) == 1
+
+
+def test_a_merge_adds_one_file_per_recording(spark, tmp_path):
+    recordings = spark.createDataFrame([(0, 1), (1, None), (2, 5)], f"{S.RECORDING} bigint, driver_id bigint")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few rows would share a task otherwise
+    try:
+        for part in ("line_no < 20", "line_no >= 20"):
+            incremental.upsert_window_features(str(tmp_path / "features"), lines(spark).filter(part), str(tmp_path / "lines"), recordings)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "lines").glob(f"{S.RECORDING}=*")] == [2, 2, 2]
