@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from drivelens import schema as S
 from drivelens.operators.cleaning import prepare_recordings
 from drivelens.operators import dtw
+from drivelens.operators.lines import distinct_lines
 from drivelens.operators.profiling import tukey_fences
 from drivelens.plans import profiling
 from drivelens.sources import tables
+from drivelens.sources.tables import INITIAL_PARTITIONS
 from drivelens.streaming import incremental
 
 
@@ -106,3 +108,14 @@ def test_a_merge_adds_one_file_per_recording(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "lines").glob(f"{S.RECORDING}=*")] == [2, 2, 2]
+
+
+def test_tasks_that_hold_lines_get_no_more_of_them_from_a_larger_table(spark):
+    """Adaptive execution would merge the few made-up lines into one partition."""
+    before = spark.conf.get(INITIAL_PARTITIONS, None)
+    spark.conf.set(INITIAL_PARTITIONS, "6")
+    try:
+        lines = spark.range(600).selectExpr("id % 60 AS recording_id", "id AS line_no", "CAST(id AS double) AS timestamp")
+        assert distinct_lines(lines, ["timestamp"]).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS) if before is None else spark.conf.set(INITIAL_PARTITIONS, before)
