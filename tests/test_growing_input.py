@@ -9,6 +9,7 @@ from drivelens.operators.cleaning import prepare_recordings
 from drivelens.operators import dtw
 from drivelens.operators.lines import distinct_lines
 from drivelens.operators.profiling import tukey_fences
+from drivelens.operators.windows import time_rank
 from drivelens.plans import profiling
 from drivelens.sources import tables
 from drivelens.sources.tables import INITIAL_PARTITIONS
@@ -115,7 +116,8 @@ def test_tasks_that_hold_lines_get_no_more_of_them_from_a_larger_table(spark):
     before = spark.conf.get(INITIAL_PARTITIONS, None)
     spark.conf.set(INITIAL_PARTITIONS, "6")
     try:
-        lines = spark.range(600).selectExpr("id % 60 AS recording_id", "id AS line_no", "CAST(id AS double) AS timestamp")
+        lines = spark.range(600).selectExpr("id % 60 AS recording_id", "id AS line_no", "IF(id > 3, CAST(id AS double), NULL) AS timestamp")
         assert distinct_lines(lines, ["timestamp"]).rdd.getNumPartitions() == 6
+        assert time_rank(lines).rdd.getNumPartitions() == 6
     finally:
         spark.conf.unset(INITIAL_PARTITIONS) if before is None else spark.conf.set(INITIAL_PARTITIONS, before)
